@@ -64,3 +64,14 @@ def ingest_records(enriched: DataFrame) -> DataFrame:
 def trip_message_value(trips: DataFrame) -> DataFrame:
     """JSON text of exactly the 17 trip fields, NULLs written as null."""
     return trips.select("*", json_record(trips.schema, TRIP_COLUMNS).alias("value"))
+
+
+def window_result_messages(windows: DataFrame) -> DataFrame:
+    """Result message per window: topic ``<tenant>.taxi.results`` and the JSON of bounds and means."""
+    value = json_record(windows.schema, ["window_start", "window_end", "avg_driving_time_per_km", "avg_fare_per_km"])
+    return windows.select(
+        "tenant_id",
+        "window_start",
+        F.concat(F.col("tenant_id"), F.lit(".taxi.results")).alias("topic"),
+        value.alias("value"),
+    )
