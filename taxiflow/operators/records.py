@@ -11,8 +11,11 @@ from taxiflow.functions.trip_schema import ENRICHED_COLUMNS, ENRICHED_TABLE, TRI
 DESERIALIZATION_ERROR = "input_deserialization_error"
 
 
-def dead_letters(rejected: DataFrame) -> DataFrame:
-    """``{tenant_id, error_type, message}`` for each rejected message; the message is the raw text."""
+def dead_letters(rejected: DataFrame, with_time: bool = False) -> DataFrame:
+    """``{tenant_id, error_type, message}`` for each rejected message; the message is the raw text.
+
+    ``with_time`` keeps the envelope timestamp, which the error sink stores for counting.
+    """
     base = rejected.select(
         "tenant_id",
         F.lit(DESERIALIZATION_ERROR).alias("error_type"),
@@ -23,7 +26,10 @@ def dead_letters(rejected: DataFrame) -> DataFrame:
         "timestamp",
     )
     record = F.to_json(F.struct("tenant_id", "error_type", "message"), {"ignoreNullFields": "false"})
-    return base.select("tenant_id", "error_type", "message", "topic", "partition", "offset", record.alias("record"))
+    extra = ["timestamp"] if with_time else []
+    return base.select(
+        "tenant_id", "error_type", "message", "topic", "partition", "offset", record.alias("record"), *extra
+    )
 
 
 def with_routing_key(trips: DataFrame) -> DataFrame:

@@ -86,3 +86,80 @@ def tenant_stream_app(spark: SparkSession, folder: str) -> DataFrame:
     paths = _paths(spark, "app")
     P.run_app(spark, message_stream(spark, folder), paths)
     return spark.read.parquet(paths.sink("windows")).select(*WINDOW_COLUMNS)
+
+
+def error_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters published by the stream, consumed as a second stream and counted."""
+    from taxiflow.streaming import errors as E
+
+    paths = _paths(spark, "error-log")
+    sinks.run_all([P.start_dead_letter_branch(message_stream(spark, folder), paths)])
+    counts = paths.sink("error_counts")
+    sinks.run_all([E.start_error_counts(E.stream_errors(spark, paths.sink("errors")), counts, paths.checkpoint("error_counts"))])
+    return E.read_error_counts(spark, counts)
+
+
+def _health_run(spark: SparkSession, folder: str) -> DataFrame:
+    from taxiflow.streaming import health
+
+    paths = _paths(spark, "health")
+    query = health.start_health(message_stream(spark, folder), paths)
+    sinks.run_all([query])
+    return spark.read.parquet(paths.sink("metrics"))
+
+
+def stream_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant: received, decoded, bytes, delivered, errors, processing time, success rate."""
+    from taxiflow.streaming import health
+
+    return health.health_report(_health_run(spark, folder))
+
+
+def processing_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant: delivered messages and the time from their arrival to their delivery."""
+    from taxiflow.streaming import health
+
+    return health.latency_report(_health_run(spark, folder))
+
+
+def compact_trip_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream trips into the store, then rewrite it as a snapshot of the current rows."""
+    from taxiflow.streaming import tables
+
+    paths = _paths(spark, "compact")
+    sinks.run_all([P.start_table_branch(message_stream(spark, folder), paths)])
+    name = "trip_snapshot_" + paths.root.rstrip("/").rsplit("-", 1)[-1]
+    return tables.compact(spark, paths.sink("trips"), paths.sink("snapshots"), name)
+
+
+def archive_topic_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct envelopes, decoded, archived by tenant and dropoff date; resumable by offset."""
+    from taxiflow.operators.trips import decode_messages
+    from taxiflow.plans.common import messages
+    from taxiflow.streaming import tables
+
+    archive = new_run_dir(spark, "archive")
+    tables.archive_new_messages(decode_messages(messages(spark, folder)), archive, spark)
+    return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
+
+
+def row_callback_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Each enriched trip of the stream handed to a per-row callback; returns what it received.
+
+    The callback writes JSON lines to a folder under the shared root, so this job needs
+    that root on a file system the executors mount.
+    """
+    from taxiflow.streaming.callbacks import JsonLinesWriter
+
+    out = new_run_dir(spark, "row-sink")
+    query = sinks.to_rows(P.enriched_stream(message_stream(spark, folder)), JsonLinesWriter(out + "/rows"), out + "/_checkpoint")
+    sinks.run_all([query])
+    return spark.read.schema(P.enriched_stream(message_stream(spark, folder)).schema).json(out + "/rows/*.jsonl")
+
+
+ARCHIVE_COLUMNS = [
+    "tenant_id", "topic", "partition", "offset", "timestamp", "corrupt",
+    "vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+    "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type", "fare_amount",
+    "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "dropoff_date",
+]

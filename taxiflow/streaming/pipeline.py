@@ -146,7 +146,7 @@ def start_result_branch(messages: DataFrame, paths: AppPaths, available_now: boo
 def start_dead_letter_branch(messages: DataFrame, paths: AppPaths, available_now: bool = True) -> StreamingQuery:
     """Write an error record for every rejected message to the error sink, by tenant."""
     rejected = rejected_trips(decode_messages(messages, keep=("payload",)))
-    errors = records.dead_letters(rejected)
+    errors = records.dead_letters(rejected, with_time=True)
     return sinks.to_parquet(
         errors, paths.sink("errors"), paths.checkpoint("errors"), partition_by=("tenant_id",), available_now=available_now
     )

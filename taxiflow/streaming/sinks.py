@@ -8,8 +8,11 @@ through that log (``spark.read.parquet`` on the folder does so by itself).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,7 +60,14 @@ def to_batches(
 
 
 def to_rows(df: DataFrame, fn: Callable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a query calling ``fn(row)`` on the executors for every row (at least once)."""
+    """Start a query calling ``fn(row)`` on the executors for every row (at least once).
+
+    The callback's module is shipped with it by value, so executors need not have the
+    caller's package installed to run it.
+    """
+    module = sys.modules.get(getattr(fn, "__module__", None) or type(fn).__module__)
+    if module is not None and module.__name__ != "__main__":
+        cloudpickle.register_pickle_by_value(module)
     writer = df.writeStream.foreach(fn).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
 
