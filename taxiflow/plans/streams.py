@@ -163,3 +163,15 @@ ARCHIVE_COLUMNS = [
     "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type", "fare_amount",
     "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "dropoff_date",
 ]
+
+
+def alert_triggered_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips summarised for every tenant hour whose error rate raises an alert."""
+    from taxiflow.streaming import alerts
+
+    paths = _paths(spark, "alerts")
+    stream = message_stream(spark, folder)
+    sinks.run_all([P.start_table_branch(stream, paths)])
+    query = alerts.start_alert_analysis(stream, paths, lambda: P.read_trip_table(spark, paths.sink("trips")))
+    sinks.run_all([query])
+    return alerts.read_alert_analysis(spark, paths)
