@@ -81,3 +81,26 @@ def test_edge_cases(spark):
         16: (False, None, "no_subscription"),
         17: (True, 1, None),
     }
+
+
+def test_gateway_hands_over_only_covered_trips(spark):
+    from taxiflow.operators import gateway
+
+    subs = spark.createDataFrame(
+        [(1, "t1", "fare_report", utc("2031-01-01T00:00:00"), utc("2031-01-02T00:00:00"), None),
+         (2, "t2", "route_advisor", utc("2031-01-01T00:00:00"), None, None)],
+        "subscription_id bigint, tenant_id string, service string, valid_from timestamp, valid_to timestamp, max_batch_rows int",
+    )
+    trips = spark.createDataFrame(
+        [("t1", utc("2031-01-01T05:00:00"), utc("2031-01-01T04:50:00"), 10.0, 2.0),
+         ("t1", utc("2031-01-01T06:00:00"), utc("2031-01-01T05:50:00"), 5.0, 1.0),
+         ("t1", utc("2031-01-02T00:00:00"), utc("2031-01-01T23:50:00"), 7.0, 1.0),  # arrives as the period ends
+         ("t2", utc("2031-01-01T05:00:00"), utc("2031-01-01T04:50:00"), 9.0, 1.0)],  # other service only
+        "tenant_id string, timestamp timestamp, tpep_dropoff_datetime timestamp, fare_amount double, trip_distance double",
+    )
+    entitled = gateway.entitled_trips(trips, subs, "fare_report")
+    results = gateway.call_service(entitled, gateway.fare_report, gateway.FARE_REPORT_SCHEMA, gateway.FARE_REPORT_COLUMNS)
+    got = results.groupBy("tenant_id").agg({"trips": "sum", "fare_total": "sum"}).collect()
+    assert [(r["tenant_id"], r["sum(trips)"], r["sum(fare_total)"]) for r in got] == [("t1", 2, 15.0)]
+    published = gateway.publish_results(results, "fare_report").collect()
+    assert {r.topic for r in published} == {"t1.results.fare_report"}
