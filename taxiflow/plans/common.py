@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +36,8 @@ def valid(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enriched_trips(messages(spark, folder))
+
+
+def reference_sql(name: str) -> str:
+    """The plain-SQL statement of a job, kept beside the jobs for checking them against another engine."""
+    return Path(__file__).with_name(f"{name}.sql").read_text()

@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
 from taxiflow.operators import services
-from taxiflow.plans.common import read_table
-
-
-def reference_sql(name: str) -> str:
-    """The plain-SQL statement of a job in this module, for checking it against another engine."""
-    return (Path(__file__).with_name(f"{name}.sql")).read_text()
+from taxiflow.plans.common import read_table, reference_sql
 
 
 def _entitled(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 from conftest import utc
 from taxiflow.operators import services as ops
 from taxiflow.plans import services
+from taxiflow.plans.common import reference_sql
 
 
 def duck(tables: str, sql: str) -> pd.DataFrame:
@@ -31,7 +32,7 @@ def same(spark_rows: pd.DataFrame, expected: pd.DataFrame, key: list[str]) -> No
 
 def test_entitlement_matches_sql(spark, tables):
     got = services.service_entitlement(spark, tables).toPandas()
-    expected = duck(tables, services.reference_sql("service_entitlement"))
+    expected = duck(tables, reference_sql("service_entitlement"))
     expected["subscription_id"] = expected["subscription_id"].astype("Int64")
     got["subscription_id"] = got["subscription_id"].astype("Int64")
     same(got, expected, ["call_id"])
@@ -39,7 +40,7 @@ def test_entitlement_matches_sql(spark, tables):
 
 def test_usage_matches_sql(spark, tables):
     got = services.service_usage(spark, tables).toPandas()
-    expected = duck(tables, services.reference_sql("service_usage"))
+    expected = duck(tables, reference_sql("service_usage"))
     for c in ("calls", "total_rows", "entitled_calls", "batch_id"):
         got[c] = got[c].astype("Int64")
         expected[c] = expected[c].astype("Int64")
