@@ -18,27 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taxiflow.functions.trip_schema import ENRICHED_COLUMNS
 from taxiflow.operators import landing
+from taxiflow.sources.landing import file_lines, relative_name
 from taxiflow.streaming import sinks
 from taxiflow.streaming.pipeline import AppPaths
 
 FILES_PER_TRIGGER = 64
 
 
-def _path_part(spark: SparkSession, path: str) -> str:
-    """The path component of a qualified path, without scheme, authority or final slash."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
-
-
 def landed_files(spark: SparkSession, root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of ``file_name`` and whole file ``text`` for every CSV file under ``root``.
 
     ``file_name`` is the path relative to the parent of ``root``, so a root named
     ``landing`` yields names like ``landing/<tenant>/<date>/<name>.csv``.
     """
-    parent = _path_part(spark, root).rsplit("/", 1)[0] + "/"
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
@@ -47,17 +39,7 @@ def landed_files(spark: SparkSession, root: str, files_per_trigger: int = FILES_
         .option("maxFilesPerTrigger", str(files_per_trigger))
         .load(root)
     )
-    path = F.col("_metadata.file_path")
-    name = F.regexp_extract(path, r"\Q" + parent + r"\E(.*)$", 1)
-    return files.select(name.alias("file_name"), F.col("value").alias("text"))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Numbered lines of whole files; a final line break ends the last line."""
-    body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    return files.select(relative_name(spark, root).alias("file_name"), F.col("value").alias("text"))
 
 
 def _load_batch(paths: AppPaths):

@@ -72,6 +72,44 @@ def to_rows(df: DataFrame, fn: Callable, checkpoint: str, available_now: bool =
     return _trigger(writer, available_now, None).start()
 
 
+def to_kafka(
+    df: DataFrame,
+    servers: str,
+    checkpoint: str,
+    topic: str | None = None,
+    available_now: bool = True,
+    trigger_interval: str | None = None,
+) -> StreamingQuery:
+    """Start a query publishing ``value`` (and ``key``, ``topic`` when present) to Kafka.
+
+    Without ``topic`` each row names its own topic in a ``topic`` column, so one query
+    serves every tenant's topic. Delivery is at least once; readers dedupe by key where
+    that matters. Needs the Spark Kafka connector on the classpath.
+    """
+    writer = df.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("checkpointLocation", checkpoint)
+    if topic:
+        writer = writer.option("topic", topic)
+    return _trigger(writer, available_now, trigger_interval).start()
+
+
+def publish_kafka(df: DataFrame, servers: str, topic: str | None = None) -> None:
+    """Publish a batch of rows with ``value`` (and ``key``, ``topic``) to Kafka."""
+    writer = df.write.format("kafka").option("kafka.bootstrap.servers", servers)
+    if topic:
+        writer = writer.option("topic", topic)
+    writer.save()
+
+
+def preview(df: DataFrame, rows: int = 20, sink: str = "console", name: str | None = None) -> StreamingQuery:
+    """Show each micro-batch: ``console`` prints it, ``memory`` keeps it as table ``name``."""
+    writer = df.writeStream.format(sink).outputMode("append")
+    if sink == "console":
+        writer = writer.option("numRows", str(rows)).option("truncate", "false")
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)

@@ -45,13 +45,14 @@ def archive_new_messages(decoded: DataFrame, archive: str, spark: SparkSession)
 
     Offsets grow within a topic partition, so the archive's greatest offset per topic
     partition marks where to resume; that summary has one row per topic partition,
-    whatever the data size. Identical envelopes are written once. The archive is
-    partitioned by tenant and dropoff date.
+    whatever the data size, and adaptive execution broadcasts it when its measured size
+    allows. Identical envelopes are written once. The archive is partitioned by tenant
+    and dropoff date.
     """
     fresh = decoded.dropDuplicates(["topic", "partition", "offset"])
     if _exists(spark, archive):
         done = spark.read.parquet(archive).groupBy("topic", "partition").agg(F.max("offset").alias("_done"))
-        fresh = fresh.join(F.broadcast(done), ["topic", "partition"], "left").where(
+        fresh = fresh.join(done, ["topic", "partition"], "left").where(
             F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
         ).drop("_done")
     rows = fresh.select("*", F.to_date("tpep_dropoff_datetime").alias("dropoff_date"))

@@ -79,3 +79,20 @@ def test_stream_landing_load_equals_batch_load(spark, tables, tmp_path):
     streamed = stream_landing.read_landed_table(spark, paths)
     batch = landing.csv_trip_load(spark, tables)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    from taxiflow.sources.landing import read_landed_lines
+
+    read_back = read_landed_lines(spark, str(root))
+    assert read_back.exceptAll(lines).count() == 0 and lines.exceptAll(read_back).count() == 0
+
+
+def test_memory_preview_shows_each_batch(spark, tables):
+    from taxiflow.streaming import sinks
+    from taxiflow.streaming.pipeline import enriched_stream
+
+    query = sinks.preview(enriched_stream(streams.message_stream(spark, tables)), sink="memory", name="preview_trips")
+    try:
+        query.processAllAvailable()
+        shown = spark.table("preview_trips").count()
+    finally:
+        query.stop()
+    assert shown == messages.enrich_trip_messages(spark, tables).count()
