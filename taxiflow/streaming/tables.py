@@ -11,8 +11,6 @@ from taxiflow.functions.trip_schema import ENRICHED_COLUMNS, TRIP_KEY
 from taxiflow.operators.keyed import latest_per_key
 from taxiflow.streaming.pipeline import STORE_ORDER, STORED_COLUMNS, STORED_KEY
 
-ARCHIVE_SPREAD = 4
-
 
 def compact(spark: SparkSession, store: str, snapshots: str, table: str) -> DataFrame:
     """Rewrite the store as a snapshot of the current row per key and point ``table`` at it.
@@ -56,8 +54,10 @@ def archive_new_messages(decoded: DataFrame, archive: str, spark: SparkSession)
             F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
         ).drop("_done")
     rows = fresh.select("*", F.to_date("tpep_dropoff_datetime").alias("dropoff_date"))
+    # A rebalance groups each tenant day into few files, and adaptive execution splits a
+    # hot tenant day over several writers and merges the many small ones.
     (
-        rows.repartition(F.col("tenant_id"), F.col("dropoff_date"), F.pmod(F.col("offset"), F.lit(ARCHIVE_SPREAD)))
+        rows.hint("rebalance", "tenant_id", "dropoff_date")
         .write.mode("append")
         .partitionBy("tenant_id", "dropoff_date")
         .parquet(archive)
