@@ -16,12 +16,23 @@ def time_text(ts: Column) -> Column:
     return F.date_format(ts, TIME_TEXT_FORMAT)
 
 
+def nan_to_null(value: Column, dtype: T.DataType) -> Column:
+    """A floating value with NaN replaced by NULL; other types unchanged.
+
+    JSON has no NaN, and ``to_json`` would write it bare, which no reader accepts.
+    """
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.nanvl(value, F.lit(None).cast(dtype))
+    return value
+
+
 def json_struct(columns: list[tuple[str, Column, T.DataType]]) -> Column:
-    """JSON object text of named values, NULLs written as null and times as text."""
+    """JSON object text of named values, NULLs (and NaNs) written as null and times as text."""
     parts = []
     for name, col, dtype in columns:
         if isinstance(dtype, T.TimestampType):
             col = time_text(col)
+        col = nan_to_null(col, dtype)
         parts.append(col.alias(name))
     return F.to_json(F.struct(*parts), KEEP_NULLS)
 

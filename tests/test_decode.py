@@ -58,3 +58,15 @@ def test_valid_and_rejected_partition_the_input(spark):
     reasons = {r.offset: r.reason for r in rejected.collect()}
     assert reasons == {1: "corrupt", 2: "missing_tpep_dropoff_datetime", 3: "missing_vendorid"}
     assert with_validity(decoded).where(F.col("reason").isNull()).count() == 2
+
+
+def test_encoded_nan_is_null(spark):
+    from pyspark.sql import types as T
+
+    from taxiflow.functions.encode import json_record
+
+    schema = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+    df = spark.createDataFrame([(float("nan"), 1.5), (None, float("inf"))], schema)
+    texts = [r[0] for r in df.select(json_record(df.schema, ["x", "y"])).collect()]
+    assert texts[0] == '{"x":null,"y":1.5}'
+    assert texts[1].startswith('{"x":null,')
