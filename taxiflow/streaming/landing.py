@@ -20,7 +20,7 @@ from taxiflow.functions.trip_schema import ENRICHED_COLUMNS
 from taxiflow.operators import landing
 from taxiflow.sources.landing import file_lines, relative_name
 from taxiflow.streaming import sinks
-from taxiflow.streaming.pipeline import AppPaths
+from taxiflow.streaming.pipeline import STORE_SPREAD, AppPaths
 
 FILES_PER_TRIGGER = 64
 
@@ -48,7 +48,10 @@ def _load_batch(paths: AppPaths):
         try:
             landing.rejected_lines(scanned).write.mode("overwrite").parquet(f"{paths.sink('rejected')}/batch={batch_id}")
             rows = landing.loadable_trips(scanned).select("tenant_id", *ENRICHED_COLUMNS, *landing.LOAD_ORDER)
-            rows.repartition("tenant_id").write.mode("overwrite").partitionBy("tenant_id").parquet(
+            # Micro-batches run without adaptive execution, so each tenant is split over a
+            # fixed number of writers by line, as the trip store does.
+            spread = F.pmod(F.xxhash64(*landing.LOAD_ORDER), F.lit(STORE_SPREAD))
+            rows.repartition(F.col("tenant_id"), spread).write.mode("overwrite").partitionBy("tenant_id").parquet(
                 f"{paths.sink('versions')}/batch={batch_id}"
             )
         finally:
