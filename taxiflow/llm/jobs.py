@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxiflow.llm import contamination, toxicity
+from taxiflow.llm import contamination, shingle_join, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from the labelled ones."""
     return toxicity.toxicity_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near copies that every document belongs to."""
+    return shingle_join.near_duplicates(table(spark, folder, "documents"))
