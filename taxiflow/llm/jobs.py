@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxiflow.llm import contamination, shingle_join, toxicity
+from taxiflow.llm import contamination, repeated_bytes, shingle_join, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near copies that every document belongs to."""
     return shingle_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones hold."""
+    return repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"), with_text=False)
