@@ -36,6 +36,7 @@ GROUP_BYTES = 1 << 21
 
 STRETCH = np.dtype([("doc", np.int64), ("start", np.int32), ("windows", np.int32)])
 SPAN = np.dtype([("doc", np.int64), ("start", np.int32), ("length", np.int32)])
+_CODEC = pa.Codec("zstd", compression_level=3)
 _KEYS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -109,6 +110,7 @@ def _deal(buckets: int):
                 out = []
                 local = (start - texts.offsets[row]).astype(np.int32)
                 for b, own in _runs(bucket):
+                    own = own[np.argsort(start[own])]
                     fresh, known = own[~again[own]], own[again[own]]
                     s, n = start[fresh], count[fresh]
                     entries = np.empty(len(fresh), STRETCH)
@@ -137,11 +139,11 @@ def _joined(batch: pa.RecordBatch, parts: int = 16) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(data: bytes) -> bytes:
-    return pa.compress(data, codec="zstd", asbytes=True) if data else b""
+    return _CODEC.compress(data, asbytes=True) if data else b""
 
 
 def _unpacked(data: bytes, size: int) -> bytes:
-    return pa.decompress(data, size, codec="zstd", asbytes=True) if size else b""
+    return _CODEC.decompress(data, size, asbytes=True) if size else b""
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -158,18 +160,31 @@ def refine(ids: np.ndarray, shift: int) -> np.ndarray:
     return np.unique(pairs, return_inverse=True)[1]
 
 
-def repeated_windows(data: np.ndarray, starts: np.ndarray, count: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Stretch and offset of each window whose 50 bytes a smaller document also has."""
-    ids = np.unique(_words8(data), return_inverse=True)[1]
-    for shift in (8, 16, LENGTH - 32):
-        ids = refine(ids, shift)
+def repeated_runs(data: np.ndarray, starts: np.ndarray, count: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs of windows whose 50 bytes a smaller document also has: stretch, offset and bytes covered."""
     stretch = np.repeat(np.arange(len(starts)), count)
     offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    bucket = ids[starts[stretch] + offset]
+    # Initial buckets of both ends; a window alone in one of them is done.
+    x = _words8(data)
+    x = mix(x[:-16] * _KEYS[0] ^ mix(x[8:-8] * _KEYS[1] ^ x[16:])) >> np.uint64(41)
+    at = starts[stretch] + offset
+    for shift in (0, LENGTH - 24):
+        slot = x[at + shift]
+        shared = np.bincount(slot, minlength=1)[slot] > 1
+        stretch, offset, at = stretch[shared], offset[shared], at[shared]
+    run = np.flatnonzero(np.r_[True, at[1:] != at[:-1] + 1]) if len(at) else np.empty(0, np.int64)
+    size = np.diff(np.r_[run, len(at)])
+    text = np.concatenate([*(data[a : a + n + LENGTH - 1] for a, n in zip(at[run].tolist(), size.tolist(), strict=True)), np.empty(0, np.uint8)])
+    ids = np.unique(_words8(text), return_inverse=True)[1]
+    for shift in (8, 16, LENGTH - 32):
+        ids = refine(ids, shift)
+    bucket = ids[np.arange(len(at)) + np.repeat(np.arange(len(run)) * (LENGTH - 1), size)]
     least = np.full(len(ids) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, bucket, doc[stretch])
     hit = least[bucket] < doc[stretch]
-    return stretch[hit], offset[hit]
+    stretch, offset = stretch[hit], offset[hit]
+    run = np.flatnonzero(np.r_[True, (stretch[1:] != stretch[:-1]) | (offset[1:] != offset[:-1] + 1)]) if len(stretch) else np.empty(0, np.int64)
+    return stretch[run], offset[run], np.diff(np.r_[run, len(stretch)]) + LENGTH - 1
 
 
 def _settle(groups: int):
@@ -185,35 +200,21 @@ def _settle(groups: int):
             count = e["windows"].astype(np.int64)
             size = count + LENGTH - 1
             starts = np.cumsum(size) - size
-            grams = _gram_hashes(data)
-            least = np.minimum.reduceat(np.r_[grams, grams[:1]], np.stack([starts, starts + LENGTH - GRAM + 1], 1).ravel())[::2]
             key = _content_keys(data, starts, starts + size)
-            order = np.lexsort((e["doc"], count, key, least))
-            e, count, size, starts, least, key = (x[order] for x in (e, count, size, starts, least, key))
-            new_gram = np.r_[True, least[1:] != least[:-1]]
-            new = new_gram | np.r_[True, (key[1:] != key[:-1]) | (count[1:] != count[:-1])]
-            first = np.flatnonzero(new)
-            content = np.cumsum(new) - 1
+            order = np.lexsort((e["doc"], count, key))
+            e, count, size, starts, key = (x[order] for x in (e, count, size, starts, key))
+            new = np.r_[True, (key[1:] != key[:-1]) | (count[1:] != count[:-1])]
+            first, content = np.flatnonzero(new), np.cumsum(new) - 1
             covered = e["doc"] > e["doc"][first][content]
             spans.append(_spans(e["doc"][covered], e["start"][covered], size[covered]))
-            # Of each distinct stretch the smallest document is left; several in one gram bucket are refined.
-            gram = (np.cumsum(new_gram) - 1)[first]
-            several = np.bincount(gram)[gram] > 1
-            if several.any():
-                left = first[several]
-                text = np.concatenate([data[a : a + n] for a, n in zip(starts[left].tolist(), size[left].tolist(), strict=True)])
-                at = np.cumsum(size[left]) - size[left]
-                which, offset = repeated_windows(text, at, count[left], e["doc"][left])
-                breaks = np.r_[True, (which[1:] != which[:-1]) | (offset[1:] != offset[:-1] + 1)] if len(which) else np.empty(0, bool)
-                a = np.flatnonzero(breaks)
-                length = np.diff(np.r_[a, len(which)]) + LENGTH - 1
-                # The same text may stand several times in its smallest document.
-                same = np.flatnonzero(~covered & several[content])
-                place = np.cumsum(several)[content[same]] - 1
-                low, high = np.searchsorted(which[a], place), np.searchsorted(which[a], place, "right")
-                take = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
-                who = np.repeat(same, high - low)
-                spans.append(_spans(e["doc"][who], e["start"][who] + offset[a][take], length[take]))
+            # Of each distinct stretch the smallest document is left to compare with the others.
+            which, offset, length = repeated_runs(data, starts[first], count[first], e["doc"][first])
+            # The same text may stand several times in its smallest document.
+            own = np.flatnonzero(~covered)
+            low, high = np.searchsorted(which, content[own]), np.searchsorted(which, content[own], "right")
+            take = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+            own = np.repeat(own, high - low)
+            spans.append(_spans(e["doc"][own], e["start"][own] + offset[take], length[take]))
         found = np.concatenate([*spans, np.empty(0, SPAN)])
         group = (mix(found["doc"].astype(np.uint64)) % np.uint64(groups)).astype(np.int32)
         parts = [(g, found[own].tobytes()) for g, own in _runs(group)] if len(found) else []
@@ -228,11 +229,19 @@ def _spans(doc: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray
     return out
 
 
-def _group_of(groups: int):
+def _texts_by_part(groups: int):
+    """Exchange rows: the texts of a slice by final group, packed together."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").fill_null(-1).to_numpy().astype(np.int64).view(np.uint64)
-            yield batch.append_column("part", pa.array((mix(ids) % np.uint64(groups)).astype(np.int32)))
+            for part in _joined(batch):
+                texts, ids = Texts(part.column("text")), part.column("doc_id")
+                group = (mix(ids.fill_null(-1).to_numpy().astype(np.uint64)) % np.uint64(groups)).astype(np.int32)
+                data, at, size = texts.data.tobytes(), texts.offsets, np.diff(texts.offsets)
+                rows = [(g, ids.take(pa.array(own)).to_pylist(), size[own], _packed(b"".join([data[at[i] : at[i + 1]] for i in own]))) for g, own in _runs(group)]
+                types = pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=["part", "ids", "sizes", "texts"])
 
     return run
 
@@ -242,20 +251,29 @@ def _cut(docs: pa.Table, removed: pa.Table) -> pa.Table:
     spans = np.concatenate([*(np.frombuffer(x, SPAN) for x in removed["spans"].to_pylist()), np.empty(0, SPAN)])
     spans = spans[np.lexsort((spans["start"], spans["doc"]))]
     rows = []
-    for doc, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist(), strict=True):
-        data = (text or "").encode()
-        a, b = np.searchsorted(spans["doc"], [doc, doc + 1]) if doc is not None else (0, 0)
-        start = spans["start"][a:b].astype(np.int64)
-        end = np.minimum(np.maximum.accumulate(start + spans["length"][a:b]), len(data))
-        new = np.flatnonzero(np.r_[True, start[1:] > end[:-1]]) if len(start) else np.empty(0, np.int64)
-        starts, ends = start[new], end[np.r_[new[1:] - 1, len(start) - 1]] if len(new) else new
-        kept = b"".join(data[x:y] for x, y in zip([0, *ends.tolist()], [*starts.tolist(), len(data)], strict=True))
-        rows.append((doc, len(data), len(data) - len(kept), len(new), hashlib.sha256(kept).hexdigest(), kept))
+    for ids, sizes, texts in zip(*(docs[n].to_pylist() for n in ("ids", "sizes", "texts")), strict=True):
+        whole, to = _unpacked(texts, sum(sizes)), 0
+        for doc, size in zip(ids, sizes, strict=True):
+            data, to = whole[to : to + size], to + size
+            a, b = np.searchsorted(spans["doc"], [doc, doc + 1]) if doc is not None else (0, 0)
+            starts, ends = _merged(spans[a:b], size)
+            kept = b"".join([data[x:y] for x, y in zip([0, *ends], [*starts, size], strict=True)])
+            rows.append((doc, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest(), kept))
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
     return pa.table({n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate(zip(names, types, strict=True))})
 
 
+def _merged(spans: np.ndarray, size: int) -> tuple[list[int], list[int]]:
+    """Starts and ends of the runs that spans, sorted by start, cover in a text of ``size`` bytes."""
+    if not len(spans):
+        return [], []
+    start = spans["start"].astype(np.int64)
+    end = np.minimum(np.maximum.accumulate(start + spans["length"]), size)
+    new = np.flatnonzero(np.r_[True, start[1:] > end[:-1]])
+    return np.minimum(start[new], size).tolist(), end[np.r_[new[1:] - 1, len(start) - 1]].tolist()
+
+
 def _cut_report(docs: pa.Table, removed: pa.Table) -> pa.Table:
     return _cut(docs, removed).drop_columns(["kept"])
 
@@ -267,7 +285,7 @@ def remove_repeated_bytes(docs: DataFrame, with_text: bool = True) -> DataFrame:
     groups = 16 + size // GROUP_BYTES
     dealt = docs.where("doc_id IS NOT NULL").mapInArrow(_deal(16 + size // BUCKET_BYTES), "bucket int, n int, entries binary, text binary, spans binary")
     spans = dealt.groupBy("bucket").applyInArrow(_settle(groups), "part int, spans binary")
-    texts = docs.mapInArrow(_group_of(groups), "doc_id long, text string, part int")
+    texts = docs.mapInArrow(_texts_by_part(groups), "part int, ids array<long>, sizes array<long>, texts binary")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     cut, schema = (_cut, schema + ", kept binary") if with_text else (_cut_report, schema)
     return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(cut, schema)
