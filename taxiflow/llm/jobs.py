@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taxiflow.llm import contamination, repeated_bytes, shingle_join, toxicity
+from taxiflow.llm import contamination, repeated_bytes, repeated_lines, shingle_join, subwords, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +30,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier ones hold."""
     return repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"), with_text=False)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier place holds."""
+    cut = repeated_lines.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "text", "removed_lines")
+
+
+def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, checked by decoding them."""
+    coded = subwords.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), subwords.load_vocabulary())
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")

@@ -145,9 +145,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     return fit_weights(*lists, np.asarray(sample["label"]))
 
 
-def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1: how likely the text is toxic."""
-    return map_texts(docs, text, [StructField("score", DoubleType())], lambda: model)
+def score_toxicity(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
+    """Add the column ``into``, from 0 to 1: how likely the text is toxic."""
+    return map_texts(docs, text, [StructField(into, DoubleType())], lambda: model)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -167,7 +167,10 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= REJECT_FROM).cast("int").alias("predicted"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the documents that score below ``REJECT_FROM``, with the columns they came with."""
-    model = fit_toxicity(labelled_texts(docs, labels))
-    return score_toxicity(docs, model).where(F.col("score") < REJECT_FROM).select(*docs.columns)
+def drop_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """Keep the documents that score below ``REJECT_FROM``, with the columns they came with.
+
+    The model learns from the labelled texts of ``labelled``, by default of ``docs``.
+    """
+    model = fit_toxicity(labelled_texts(docs if labelled is None else labelled, labels))
+    return score_toxicity(docs, model, into="toxicity_score").where(F.col("toxicity_score") < REJECT_FROM).select(*docs.columns)
