@@ -97,7 +97,9 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, text: str = "tex
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **names: str) -> DataFrame:
     """Keep the texts that hold no benchmark window, with the columns they came with."""
-    return find_benchmark_words(docs, benchmark, **names).where(F.size("hit_words") == 0).select(*docs.columns)
+    own = {c: f"own_{c}" for c in docs.columns if c in ("n_words", "hit_words", "items")}
+    clean = find_benchmark_words(docs.withColumnsRenamed(own), benchmark, **names).where(F.size("hit_words") == 0)
+    return clean.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -26,7 +26,13 @@ from taxiflow.llm.text_arrays import map_texts
 
 SPACE = "▁"
 #: Words remembered by a task; at about 200 bytes each.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
+#: Spaces and what follows them, Latin letters apart from all other characters.
+LATIN = "A-Za-z\u00c0-\u024f"
+WORDS = f" *[{LATIN}]+| *[^ {LATIN}]+| +"
+SPANNING = re.compile(f"[^ ] |[{LATIN}][^ {LATIN}]|[^ {LATIN}][{LATIN}]")
+NEVER = -math.inf
+SHORT = (1, 2)
 
 
 @dataclass(frozen=True)
@@ -67,67 +73,80 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.pieces), default=1)
+        #: The lengths of the pieces from three characters on, by their first three.
+        self.lengths: dict[str, list[int]] = {}
+        for n in sorted({len(p) for p in vocabulary.pieces if len(p) > 2}):
+            for start in {p[:3] for p in vocabulary.pieces if len(p) == n}:
+                self.lengths.setdefault(start, [1, 2]).append(n)
         self.unknown = min((s for _, s in vocabulary.pieces.values()), default=0.0) - 10
-        # A space may only stand at the start of a piece, or among spaces, for words to be independent.
-        apart = not any(re.search("[^ ] ", p) for p in vocabulary.pieces)
-        self.words = re.compile(" +[^ ]*|[^ ]+" if apart else "(?s:.+)").findall
+        # Words can be searched alone if no piece spans a boundary between them.
+        apart = not any(SPANNING.search(p) for p in vocabulary.pieces)
+        self.words = re.compile(WORDS if apart else "(?s:.+)").findall
         self.known: dict[str, tuple[int, ...]] = {}
 
     def search(self, text: str) -> list[int]:
-        """The ids of the best path, committed whenever all open paths share a boundary."""
-        get, longest, n = self.vocabulary.pieces.get, self.longest, len(text)
+        """The ids of the best path, committed whenever all open paths share a boundary.
+
+        For each boundary since the last settled one, ``start``, there is the score of the best
+        path to it, the boundary before it on that path and the piece between them.
+        """
+        get, lengths, n, unknown = self.vocabulary.pieces.get, self.lengths.get, len(text), (-1, self.unknown)
         out: list[int] = []
-        start, reach = 0, 0
-        best: dict[int, tuple[float, int, int]] = {0: (0.0, 0, -1)}
-        check = 4 * longest
+        start, reach, room = 0, 0, 4 * self.longest
+        size = min(n, 2 * room + self.longest) + 1
+        scores, before, pieces = [NEVER] * size, [0] * size, [-1] * size
+        scores[0] = 0.0
         for i in range(n):
-            if i - start >= check and reach > i:
-                if (shared := self._shared(best, start, i, reach)) > start:
-                    self._commit(best, text, start, shared, out)
-                    start = shared
-                check = i - start + 4 * longest
-            elif reach == i and i > start:
-                self._commit(best, text, start, i, out)
-                start, check = i, 4 * longest
-            score = best[i][0]
-            for j in range(i + 1, min(i + longest, n) + 1):
-                found = get(text[i:j])
+            at = i - start
+            if at > room and (reach == i or at >= 2 * room):
+                to = i if reach == i else self._shared(before, scores, start, i, reach)
+                self._commit(before, pieces, text, start, to, out)
+                start, at, cut = to, i - to, to - start
+                room = max(room, at)
+                more = 2 * room + self.longest + 1 - (len(scores) - cut)
+                scores, before, pieces = scores[cut:] + [NEVER] * more, before[cut:] + [0] * more, pieces[cut:] + [-1] * more
+            score = scores[at]
+            for length in lengths(text[i : i + 3], SHORT):
+                found = get(text[i : i + length])
                 if found is None:
-                    if j > i + 1:
+                    if length > 1:
                         continue
-                    found = -1, self.unknown
-                if j not in best or score + found[1] > best[j][0]:
-                    best[j] = score + found[1], i, found[0]
-                if j > reach:
-                    reach = j
-        if n:
-            self._commit(best, text, start, n, out)
+                    found = unknown
+                k = at + length
+                if i + length > reach:
+                    if i + length > n:
+                        break
+                    reach = i + length
+                new = score + found[1]
+                if new > scores[k]:
+                    scores[k] = new
+                    before[k] = i
+                    pieces[k] = found[0]
+        self._commit(before, pieces, text, start, n, out)
         return out
 
     @staticmethod
-    def _shared(best: dict, start: int, i: int, reach: int) -> int:
+    def _shared(before: list, scores: list, start: int, i: int, reach: int) -> int:
         """The last boundary that the paths to all open ends have in common."""
-        ends = {j for j in range(i, reach + 1) if j in best}
+        ends = {k for k in range(i, reach + 1) if scores[k - start] > NEVER}
         while len(ends) > 1:
             last = max(ends)
             ends.remove(last)
-            ends.add(best[last][1] if last > start else start)
-        return ends.pop()
-
-    def _commit(self, best: dict, text: str, start: int, end: int, out: list[int]) -> None:
-        """Append the ids between two settled boundaries and forget what lies before the second."""
-        path, at = [], end
-        while at > start:
-            _, before, piece = best[at]
-            path.append((piece, before, at))
-            at = before
-        for piece, a, b in reversed(path):
-            if piece >= 0:
-                out.append(piece)
+            ends.add(before[last - start] if last > start else start)
+        return max(ends.pop(), start)
+
+    def _commit(self, before: list, pieces: list, text: str, start: int, end: int, out: list[int]) -> None:
+        """Append the ids of the best path between two settled boundaries."""
+        path = []
+        while end > start:
+            k = end - start
+            if pieces[k] >= 0:
+                path.append(pieces[k])
             else:
-                out.extend(self.vocabulary.bytes_ids[x] for x in text[a:b].encode())
-        for k in range(start, end):
-            best.pop(k, None)
+                path.extend([self.vocabulary.bytes_ids[x] for x in reversed(text[before[k] : end].encode())])
+            end = before[k]
+        path.reverse()
+        out += path
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
@@ -136,7 +155,7 @@ class Encoder:
             ids = known.get(word)
             if ids is None:
                 ids = self.search(word)
-                if len(word) < 64:
+                if len(word) < 40:
                     if len(known) >= REMEMBERED:
                         known.clear()
                     known[word] = tuple(ids)
