@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.llm import contamination, repeated_bytes, repeated_lines, shingle_join, subwords, toxicity
+from taxiflow.llm import contamination, repeated_bytes, repeated_lines, shingle_join, subwords, toxicity, vector_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, checked by decoding them."""
     coded = subwords.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), subwords.load_vocabulary())
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies every vector has, and the component they form."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, folder, "embeddings"))
