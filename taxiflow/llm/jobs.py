@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.llm import contamination, repeated_bytes, repeated_lines, shingle_join, subwords, toxicity, vector_duplicates
+from taxiflow.llm import contamination, main_text, pseudo_likelihood, repeated_bytes, repeated_lines, shingle_join, subwords, toxicity, vector_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,13 @@ def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """How many near copies every vector has, and the component they form."""
     return vector_duplicates.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.page_report(table(spark, folder, "pages"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the words of every document are predicted from their neighbours."""
+    return pseudo_likelihood.likelihood_report(table(spark, folder, "documents"))
