@@ -19,25 +19,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from taxiflow.llm.text_arrays import SPACED, Texts, Words, byte_class, mix, slices
+from taxiflow.llm.text_arrays import SPACED, Texts, Words, byte_class, slices
 
 MATCH_WORDS = 20
 SURE_WORDS = 50
 LINES = byte_class("\n\r")
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int]]:
-    """``(hash, first line, end)`` of the selected runs of one text; ``words`` counts those of each line."""
-    total = np.r_[0, np.cumsum(words)]
-    ends = np.searchsorted(total, total[:-1] + MATCH_WORDS)
-    runs = int(np.count_nonzero(ends <= len(hashes)))
-    if not runs:
-        return []
-    keys = [int(mix(np.cumsum(mix(hashes[i:e]))).sum()) for i, e in enumerate(ends[:runs])]
-    window = np.searchsorted(total, total[:runs] + SURE_WORDS)
-    last = np.searchsorted(ends[:runs], np.minimum(window, len(hashes)), "right")
-    chosen = {min(range(i, max(j, i + 1)), key=lambda k: (keys[k], k)) for i, j in enumerate(last)}
-    return [(keys[i], i, int(ends[i])) for i in sorted(chosen)]
+def reach(total: list[int], start: int, words: int, at: int) -> int:
+    """The first line end, from ``at`` on, with ``words`` words since line ``start``; one past the text if none."""
+    while at < len(total) and total[at] - total[start] < words:
+        at += 1
+    return at
+
+
+def fingerprints(hashes: list[int], total: list[int]) -> list[tuple[int, int, int]]:
+    """``(hash, first line, end)`` of the selected runs of one text; ``total`` counts the words before each line."""
+    runs, end = [], 1
+    for i in range(len(hashes)):
+        end = reach(total, i, MATCH_WORDS, max(end, i + 1))
+        if end == len(total):
+            break
+        runs.append((hash(tuple(hashes[i:end])), i, end))
+    chosen, last, end = set(), 0, 1
+    for i in range(len(runs)):
+        end = reach(total, i, SURE_WORDS, max(end, i + 1))
+        last = max(last, i + 1)
+        while last < len(runs) and runs[last][2] <= end:
+            last += 1
+        chosen.add(min(runs[i:last]))
+    return sorted(chosen, key=lambda run: run[1])
 
 
 def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,16 +57,16 @@ def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
             texts = Texts(part.column("text"))
             lines, words = texts.words(LINES), texts.words(SPACED)
-            hashes = lines.hashes()
-            counts = np.searchsorted(words.starts, lines.ends) - np.searchsorted(words.starts, lines.starts)
-            signed = hashes.view(np.int64)
+            every = lines.hashes().view(np.int64).tolist()
+            before = np.searchsorted(words.starts, [*lines.starts, len(texts.data)]).tolist()
             rows = []
-            for doc, a, b in zip(part.column("doc_id").to_pylist(), lines.first[:-1], lines.first[1:], strict=True):
-                total = np.r_[0, np.cumsum(counts[a:b])]
-                for key, i, e in fingerprints(hashes[a:b], counts[a:b]):
-                    low = np.searchsorted(total, total[i] - SURE_WORDS)
-                    high = np.searchsorted(total, total[e] + SURE_WORDS)
-                    rows.append((key - (1 << 63), doc, i, e, signed[a + low : a + i][::-1], signed[a + e : min(a + high, b)]))
+            for doc, a, b in zip(part.column("doc_id").to_pylist(), lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True):
+                hashes, total = every[a:b], before[a : b + 1]
+                for key, i, e in fingerprints(hashes, total):
+                    low, high = i, reach(total, e, SURE_WORDS, e)
+                    while low > 0 and total[i] - total[low] < SURE_WORDS:
+                        low -= 1
+                    rows.append((key, doc, i, e, hashes[low:i][::-1], hashes[e:high]))
             types = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=["key", "doc", "line", "end", "before", "after"])
