@@ -37,6 +37,7 @@ BLOCK = 256
 PAIRED = 64
 #: Bytes of text per exchange bucket, so that a bucket keeps its size as the input grows.
 BUCKET_BYTES = 1 << 18
+PAIR_BUCKET_BYTES = 1 << 23
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -266,7 +267,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = np.sort(np.asarray(often.toArrow()["shingle"], np.int64).view(np.uint64))
 
     entries = texts.mapInArrow(_prefixes(common, buckets), "bucket int, entries binary")
-    pairs = entries.groupBy("bucket").applyInArrow(_meetings(buckets), "bucket int, entries binary")
+    pairs = entries.groupBy("bucket").applyInArrow(_meetings(16 + size // PAIR_BUCKET_BYTES), "bucket int, entries binary")
     families = components(pairs.groupBy("bucket").applyInArrow(_candidates, "a long, b long"))
 
     keyed = store(docs.mapInArrow(_keys(False), "doc_id long, set_key long, n_shingles long"), "shingle-sets")
@@ -274,7 +275,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = families.join(reps, families.node == reps.set_key).select("rep", "set_key", F.col("root").alias("family"))
     members = members.join(members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "family")
     members = store(members, "shingle-families")
-    own = docs.join(members.withColumnRenamed("set_key", "key"), docs.doc_id == members.rep).select("doc_id", "text", "rep", "key", "family", "blocks")
+    own = docs.join(members.withColumnRenamed("set_key", "key").hint("merge"), docs.doc_id == members.rep).select("doc_id", "text", "rep", "key", "family", "blocks")
     sets = own.mapInArrow(_keys(True), "doc_id long, set_key long, n_shingles long, rep long, key long, family long, blocks int, shingles binary").where("key = set_key")
     block = F.pmod(F.xxhash64("rep"), "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
