@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField
 from taxiflow.llm.text_arrays import ALNUM, ORDER_KEYS, Texts, map_texts, mix
 
 #: Labelled rows the model is fitted on, at most, of each kind.
-SAMPLE_PER_LABEL = 5_000
+SAMPLE_PER_LABEL = 3_000
 REJECT_FROM = 0.7
 #: Strength of the penalty on score changes between a text and its counterfactual.
 COUNTERFACTUAL_WEIGHT = 10.0
