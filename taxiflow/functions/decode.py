@@ -2,8 +2,9 @@
 
 Rules, shared by every path that reads a trip message:
 
-* the payload must be one JSON object; anything else (empty, cut off, ``null``, an array)
-  gives all fields NULL and ``corrupt`` true;
+* the payload must be one JSON object and nothing else; anything else (empty, cut off,
+  ``null``, an array, a second object, text after the object, single quotes) gives
+  ``corrupt`` true and all fields NULL;
 * field names match exactly; absent fields and JSON nulls are NULL;
 * integer fields take JSON integers only, double fields JSON numbers (NaN becomes NULL),
   times take ``yyyy-MM-ddTHH:mm:ss`` with an optional fraction of up to six digits;
@@ -25,11 +26,21 @@ CORRUPT_FIELD = "_corrupt_record"
 _TIME_FIELDS = [n for n, t in TRIP_FIELDS if isinstance(t, T.TimestampType)]
 _DOUBLE_FIELDS = [n for n, t in TRIP_FIELDS if isinstance(t, T.DoubleType)]
 
+_TEXT_FIELDS = [n for n, t in TRIP_FIELDS if isinstance(t, T.StringType)]
+
 # Times are read as text first, so that their format can be checked exactly.
+# Spark stops reading at the end of the first JSON value. Each payload is therefore read
+# as the ``trip`` of an outer object whose ``length`` comes after it: when anything
+# follows the payload's object, the length is not found in its place.
 RAW_TRIP_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType() if n in _TIME_FIELDS else t) for n, t in TRIP_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
+    [
+        T.StructField("trip", T.StructType([T.StructField(n, T.StringType() if n in _TIME_FIELDS else t) for n, t in TRIP_FIELDS])),
+        T.StructField("length", T.IntegerType()),
+        T.StructField(CORRUPT_FIELD, T.StringType()),
+    ]
 )
+# Text of a JSON value that was not a string: a number, true, false, an object or an array.
+_NOT_TEXT = r"^(true|false|-?[0-9]|-?Infinity|NaN|\{|\[)"
 
 
 def parse_time_text(text: Column) -> Column:
@@ -44,26 +55,39 @@ def _quoted(payload: Column, field: str) -> Column:
     return payload.rlike('"' + field + r'"\s*:\s*"')
 
 
+def enclosed(payload: Column) -> Column:
+    """The payload as ``trip`` of an outer object, followed by the payload's ``length``."""
+    return F.concat(F.lit('{"trip":'), payload, F.lit(',"length":'), F.length(payload), F.lit("}"))
+
+
 def decode_trip(payload: Column) -> Column:
-    """Struct of ``corrupt`` and the 17 typed trip fields decoded from a JSON text column."""
-    return F.from_json(payload, RAW_TRIP_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    """Struct of the typed trip fields, the payload's length and what could not be read, from JSON text."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
+    return F.from_json(enclosed(payload), RAW_TRIP_SCHEMA, options)
 
 
 def decoded_columns(raw: Column, payload: Column) -> list[Column]:
     """Typed columns from the struct that ``decode_trip`` produced: corrupt, then the fields."""
     fields: list[Column] = []
-    bad: list[Column] = [raw.isNull(), raw[CORRUPT_FIELD].isNotNull()]
+    trip = raw["trip"]
+    bad: list[Column] = [trip.isNull(), raw[CORRUPT_FIELD].isNotNull(), ~raw["length"].eqNullSafe(F.length(payload))]
     for name, dtype in TRIP_FIELDS:
-        value = raw[name]
+        value = F.when(raw["length"].isNotNull(), trip[name])
         if name in _TIME_FIELDS:
             parsed = parse_time_text(value)
             bad.append(value.isNotNull() & parsed.isNull())
             value = parsed
         elif name in _DOUBLE_FIELDS:
-            # Quoted "NaN" reads as NaN; any quoted number is a value of the wrong kind.
+            # Quoted "NaN" and "Infinity" read as numbers; any quoted number is of the wrong kind.
             is_nan = F.isnan(value)
-            bad.append(F.coalesce(is_nan & _quoted(payload, name), F.lit(False)))
-            value = F.when(~is_nan, value)
+            quoted = (is_nan | (F.abs(value) == float("inf"))) & _quoted(payload, name)
+            bad.append(quoted)
+            value = F.when(~is_nan & ~quoted, value)
+        elif name in _TEXT_FIELDS:
+            # Values of other kinds read as their text.
+            unquoted = value.rlike(_NOT_TEXT) & ~_quoted(payload, name)
+            bad.append(unquoted)
+            value = F.when(~unquoted, value)
         fields.append(value.alias(name))
     corrupt = F.coalesce(bad[0], F.lit(False))
     for flag in bad[1:]:

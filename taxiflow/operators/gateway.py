@@ -50,8 +50,13 @@ def publish_results(results: DataFrame, service: str) -> DataFrame:
     )
 
 
+def day_totals(parts: DataFrame) -> DataFrame:
+    """The fare report of each tenant day, whole: the sum of its batches' partial reports."""
+    return parts.groupBy("tenant_id", "trip_date").agg(*[F.sum(c).alias(c) for c in ("trips", "fare_total", "distance_total")])
+
+
 FARE_REPORT_COLUMNS = ["tenant_id", "tpep_dropoff_datetime", "fare_amount", "trip_distance"]
-FARE_REPORT_SCHEMA = "tenant_id string, trip_date date, batch_rows long, trips long, fare_total double, distance_total double"
+FARE_REPORT_SCHEMA = "tenant_id string, trip_date date, trips long, fare_total double, distance_total double"
 
 
 def fare_report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,5 +69,4 @@ def fare_report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = grouped.agg(
             trips=("fare_amount", "size"), fare_total=("fare_amount", "sum"), distance_total=("trip_distance", "sum")
         ).reset_index()
-        out.insert(2, "batch_rows", len(batch))
-        yield out[["tenant_id", "trip_date", "batch_rows", "trips", "fare_total", "distance_total"]]
+        yield out[["tenant_id", "trip_date", "trips", "fare_total", "distance_total"]]

@@ -1,9 +1,9 @@
 """Keyed tables kept as appended rows: the latest row of each key wins.
 
 Parquet has no primary keys or MERGE, so a keyed table is an append-only store of
-versions with an ordering column, read through ``latest_per_key``. That read is one
-hash aggregation per key: ``max_by`` combines map-side, so a hot key costs one row per
-task in the shuffle, never a sorted group in one task.
+versions with an ordering column, read through ``latest_per_key``. That read aggregates
+per key before and after one shuffle: ``max_by`` combines map-side, so a hot key costs one
+row per task in the shuffle. Spark sorts for it, so name only the values a caller needs.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ def latest_per_key(
 
     The whole row is taken from one version, NULLs included.
     """
+    if not value_cols:
+        return versions.select(*key).distinct()
     pick = F.min_by if earliest else F.max_by
     payload = F.struct(*[F.col(c) for c in value_cols])
     agg = versions.groupBy(*key).agg(pick(payload, order_struct(order)).alias("_row"))

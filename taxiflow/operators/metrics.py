@@ -26,7 +26,7 @@ def outcomes(decoded_with_reason: DataFrame, extra: tuple[str, ...] = ()) -> Dat
     return decoded_with_reason.select(
         "tenant_id",
         "timestamp",
-        F.octet_length("payload").alias("payload_bytes"),
+        F.octet_length("value").alias("payload_bytes"),
         valid.alias("valid"),
         (valid & F.coalesce(dt >= 0, F.lit(False))).alias("delivered"),
         *extra,

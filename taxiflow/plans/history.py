@@ -20,15 +20,18 @@ STORED_KEY = ["tenant_id", *TRIP_KEY]
 STORED_COLUMNS = ["tenant_id", *ENRICHED_COLUMNS]
 
 
-def latest_trips(enriched_trips: DataFrame) -> DataFrame:
-    """The keyed trip table: per tenant and trip key, the trip of the latest message."""
-    values = [c for c in ENRICHED_COLUMNS if c not in TRIP_KEY]
-    table = latest_per_key(enriched_trips, STORED_KEY, values)
-    return table.select(*STORED_COLUMNS)
+def latest_trips(enriched_trips: DataFrame, columns: list[str] = STORED_COLUMNS) -> DataFrame:
+    """The keyed trip table: per tenant and trip key, ``columns`` of the latest message's trip.
+
+    Name only the columns needed: the others then stay out of the shuffle.
+    """
+    table = latest_per_key(enriched_trips, STORED_KEY, [c for c in columns if c not in STORED_KEY])
+    return table.select(*STORED_KEY, *[c for c in columns if c not in STORED_KEY])
 
 
-def stored_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_trips(enriched(spark, folder))
+def stored_trips(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The trip key and ``columns`` of every stored trip."""
+    return latest_trips(enriched(spark, folder), list(columns))
 
 
 def hourly_peaks_valleys(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,57 +41,57 @@ def hourly_peaks_valleys(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Stored trips and their mean distance per tenant."""
-    return H.average_distance(stored_trips(spark, folder))
+    return H.average_distance(stored_trips(spark, folder, "trip_distance"))
 
 
 def daily_average_fare(spark: SparkSession, folder: str) -> DataFrame:
     """Mean fare per tenant and pickup day."""
-    return H.average_fare(stored_trips(spark, folder), "day")
+    return H.average_fare(stored_trips(spark, folder, "fare_amount"), "day")
 
 
 def monthly_average_fare(spark: SparkSession, folder: str) -> DataFrame:
     """Mean fare per tenant and pickup month."""
-    return H.average_fare(stored_trips(spark, folder), "month")
+    return H.average_fare(stored_trips(spark, folder, "fare_amount"), "month")
 
 
 def seasonal_average_fare(spark: SparkSession, folder: str) -> DataFrame:
     """Mean fare per tenant and season (seasons start December, March, June, September)."""
-    return H.average_fare(stored_trips(spark, folder), "season")
+    return H.average_fare(stored_trips(spark, folder, "fare_amount"), "season")
 
 
 def fare_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Day-over-day change of each tenant's mean fare."""
-    return H.fare_trend(H.average_fare(stored_trips(spark, folder), "day"))
+    return H.fare_trend(H.average_fare(stored_trips(spark, folder, "fare_amount"), "day"))
 
 
 def average_tip(spark: SparkSession, folder: str) -> DataFrame:
     """Mean tip per tenant and payment type."""
-    return H.average_tip(stored_trips(spark, folder))
+    return H.average_tip(stored_trips(spark, folder, "payment_type", "tip_amount"))
 
 
 def payment_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Each tenant's payment types ranked by use, with shares."""
-    return H.payment_preferences(stored_trips(spark, folder))
+    return H.payment_preferences(stored_trips(spark, folder, "payment_type"))
 
 
 def distance_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per distance range per tenant, with the most popular range."""
-    return H.histogram(stored_trips(spark, folder), "trip_distance")
+    return H.histogram(stored_trips(spark, folder, "trip_distance"), "trip_distance")
 
 
 def tip_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per tip range per tenant, with the most common range."""
-    return H.histogram(stored_trips(spark, folder), "tip_amount")
+    return H.histogram(stored_trips(spark, folder, "tip_amount"), "tip_amount")
 
 
 def pace_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean time per distance per tenant and the speed it implies."""
-    return H.pace_curve(stored_trips(spark, folder))
+    return H.pace_curve(stored_trips(spark, folder, "driving_time_per_km"))
 
 
 def traffic_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean pace per tenant, pickup zone and hour of day."""
-    return H.traffic_by_location(stored_trips(spark, folder))
+    return H.traffic_by_location(stored_trips(spark, folder, "pulocationid", "driving_time_per_km"))
 
 
 def load_trips(spark: SparkSession, folder: str, start: str = "2031-02-01 00:00:00", end: str = "2031-02-15 00:00:00") -> DataFrame:
@@ -97,17 +100,17 @@ def load_trips(spark: SparkSession, folder: str, start: str = "2031-02-01 00:00:
     The key holds the dropoff time, so the period filter is applied before the latest-row
     aggregation and shrinks its shuffle.
     """
-    return latest_trips(H.period_filter(enriched(spark, folder), start, end))
+    return latest_trips(H.period_filter(enriched(spark, folder), start, end)).select(*STORED_COLUMNS)
 
 
 def table_window_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding-window means recomputed from the stored table: each trip key counts once."""
-    return window_means(stored_trips(spark, folder))
+    return window_means(stored_trips(spark, folder, "driving_time_per_km", "fare_per_km"))
 
 
 def fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate fare quartiles per tenant over stored trips, with exact counts."""
-    trips = stored_trips(spark, folder)
+    trips = stored_trips(spark, folder, "fare_amount")
     q = F.percentile_approx("fare_amount", [0.25, 0.5, 0.75], 1000)
     out = trips.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
     return out.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxiflow.functions.trip_schema import ENVELOPE_COLUMNS
 from taxiflow.operators import records
 from taxiflow.operators.trips import rejected_trips
-from taxiflow.plans.common import decoded, enriched, messages, valid
+from taxiflow.plans.common import decoded, enriched, messages, stored_run, valid
 from taxiflow.sources.messages import with_envelope_text
 
 
@@ -48,8 +48,9 @@ def dead_letter_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def routed_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid trips with the routing key used to partition them by tenant and trip key."""
-    return records.with_routing_key(valid(spark, folder)).select(*ENVELOPE_COLUMNS[:4], "routing_key")
+    """Valid trips with their routing key, stored in one partition per tenant."""
+    routed = records.with_routing_key(valid(spark, folder)).select(*ENVELOPE_COLUMNS[:4], "routing_key")
+    return stored_run(spark, routed, "routed", ("tenant_id",))
 
 
 def trip_ingest_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,11 +25,9 @@ def service_usage(spark: SparkSession, folder: str) -> DataFrame:
 def service_gateway(spark: SparkSession, folder: str, service: str = "fare_report") -> DataFrame:
     """Entitled tenants' trips handed to the fare-report service; its results published per tenant."""
     from taxiflow.operators import gateway
-    from taxiflow.plans.common import enriched
-    from taxiflow.session import new_run_dir
+    from taxiflow.plans.common import enriched, stored_run
 
     entitled = gateway.entitled_trips(enriched(spark, folder), read_table(spark, folder, "subscriptions"), service)
     results = gateway.call_service(entitled, gateway.fare_report, gateway.FARE_REPORT_SCHEMA, gateway.FARE_REPORT_COLUMNS)
-    out = f"{new_run_dir(spark, 'gateway')}/results"
-    gateway.publish_results(results, service).write.partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("tenant_id", "topic", "value")
+    published = gateway.publish_results(gateway.day_totals(results), service)
+    return stored_run(spark, published, "gateway", ("topic",))

@@ -11,19 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxiflow.functions.trip_schema import ENVELOPE_COLUMNS, TRIP_COLUMNS
+from taxiflow.plans.common import table_path
 from taxiflow.session import new_run_dir, use_utc
 from taxiflow.sources.messages import stream_messages
 from taxiflow.streaming import pipeline as P
 from taxiflow.streaming import sinks
 
-MESSAGES_FILE = "trip_messages.parquet"
+ARCHIVE_COLUMNS = [*ENVELOPE_COLUMNS, "corrupt", *TRIP_COLUMNS, "dropoff_date"]
 EXPECTED_PERIOD = ("2031-01-01 00:00:00", "2031-03-01 00:00:00")
-WINDOW_COLUMNS = ["tenant_id", "window_start", "window_end", "avg_driving_time_per_km", "avg_fare_per_km"]
+RESULT_SCHEMA = "tenant_id string, window_start timestamp, topic string, value string"
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, avg_driving_time_per_km double, avg_fare_per_km double"
 
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return stream_messages(spark, folder, file_glob=MESSAGES_FILE)
+    return stream_messages(spark, table_path(folder, "trip_messages"))
+
+
+def _windows(spark: SparkSession, paths: P.AppPaths, keys: str = "tenant_id string") -> DataFrame:
+    return spark.read.schema(f"{keys}, {WINDOW_SCHEMA}").parquet(paths.sink("windows"))
 
 
 def _paths(spark: SparkSession, job: str) -> P.AppPaths:
@@ -34,7 +41,7 @@ def stream_window_averages(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship: watermarked 20-minute sliding-window means per tenant, each closed window once."""
     paths = _paths(spark, "windows")
     sinks.run_all([P.start_window_branch(message_stream(spark, folder), paths)])
-    return spark.read.parquet(paths.sink("windows")).select(*WINDOW_COLUMNS)
+    return _windows(spark, paths)
 
 
 def stream_keyed_window_averages(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,15 +49,14 @@ def stream_keyed_window_averages(spark: SparkSession, folder: str) -> DataFrame:
     paths = _paths(spark, "zone-windows")
     q = P.start_window_branch(message_stream(spark, folder), paths, keys=("tenant_id", "pulocationid"))
     sinks.run_all([q])
-    cols = ["tenant_id", "pulocationid", *WINDOW_COLUMNS[1:]]
-    return spark.read.parquet(paths.sink("windows")).select(*cols)
+    return _windows(spark, paths, "tenant_id string, pulocationid bigint")
 
 
 def stream_dedupe_window_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sliding-window means counting each tenant and trip key once."""
     paths = _paths(spark, "dedupe-windows")
     sinks.run_all([P.start_window_branch(message_stream(spark, folder), paths, dedupe=True)])
-    return spark.read.parquet(paths.sink("windows")).select(*WINDOW_COLUMNS)
+    return _windows(spark, paths)
 
 
 def bounded_window_averages(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,14 +69,14 @@ def bounded_window_averages(spark: SparkSession, folder: str) -> DataFrame:
             P.start_out_of_period_branch(stream, paths, EXPECTED_PERIOD),
         ]
     )
-    return spark.read.parquet(paths.sink("windows")).select(*WINDOW_COLUMNS)
+    return _windows(spark, paths)
 
 
 def window_result_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship's closed windows as result messages on each tenant's result topic."""
     paths = _paths(spark, "results")
     sinks.run_all([P.start_result_branch(message_stream(spark, folder), paths)])
-    return spark.read.parquet(paths.sink("results")).select("tenant_id", "window_start", "topic", "value")
+    return spark.read.schema(RESULT_SCHEMA).parquet(paths.sink("results"))
 
 
 def stream_trip_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +91,7 @@ def tenant_stream_app(spark: SparkSession, folder: str) -> DataFrame:
     """The whole app over one source: trip store, window means and dead letters; returns the windows."""
     paths = _paths(spark, "app")
     P.run_app(spark, message_stream(spark, folder), paths)
-    return spark.read.parquet(paths.sink("windows")).select(*WINDOW_COLUMNS)
+    return _windows(spark, paths)
 
 
 def error_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +145,9 @@ def archive_topic_history(spark: SparkSession, folder: str) -> DataFrame:
     from taxiflow.streaming import tables
 
     archive = new_run_dir(spark, "archive")
-    tables.archive_new_messages(decode_messages(messages(spark, folder)), archive, spark)
-    return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
+    decoded = decode_messages(messages(spark, folder))
+    tables.archive_new_messages(decoded, archive, spark)
+    return spark.read.schema(tables.archive_schema(decoded)).parquet(archive).select(*ARCHIVE_COLUMNS)
 
 
 def row_callback_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,14 +164,6 @@ def row_callback_sink(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(P.enriched_stream(message_stream(spark, folder)).schema).json(out + "/rows/*.jsonl")
 
 
-ARCHIVE_COLUMNS = [
-    "tenant_id", "topic", "partition", "offset", "timestamp", "corrupt",
-    "vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
-    "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type", "fare_amount",
-    "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "dropoff_date",
-]
-
-
 def alert_triggered_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Stored trips summarised for every tenant hour whose error rate raises an alert."""
     from taxiflow.streaming import alerts

@@ -57,3 +57,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     root = shared_root(spark)
     path = os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its own file system, local or remote."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

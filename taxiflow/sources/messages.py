@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from taxiflow.functions.trip_schema import ENVELOPE_SCHEMA
 
+FILES_PER_TRIGGER = 1000
+
 
 def tenant_of_topic(topic: Column) -> Column:
     """The tenant is the text of the topic before its first dot (the whole topic without one)."""
@@ -28,32 +30,13 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan that yields fewer partitions than the cluster has cores.
+def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Envelopes as a stream from a Parquet table, one file or a folder; new files are new messages.
 
-    A large table already splits into many more file splits than cores, and is returned
-    unchanged; a small table stored as one row group would otherwise parse on one core.
+    ``max_files_per_trigger`` bounds a micro-batch; files beyond it wait for the next one.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def stream_messages(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Envelopes as a stream from a folder of Parquet files; new files are new messages."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
 
 
 def subscribe(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "latest") -> DataFrame:

@@ -8,7 +8,8 @@ day are summarised and stored beside it, under the batch id with overwrite.
 
 The analysis aggregates the stored trips per tenant and day first and only then joins
 the alerts, so the join has one row per tenant day on the trip side, whatever the trip
-volume, and reads only the alerting tenants' partitions of the store.
+volume. Only trips of the alerting tenants' days are aggregated, and a batch without
+alerts reads no trips.
 """
 
 from __future__ import annotations
@@ -21,20 +22,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taxiflow.operators import metrics
 from taxiflow.operators.trips import decode_messages, with_validity
+from taxiflow.session import path_exists
 from taxiflow.streaming import sinks
 from taxiflow.streaming.pipeline import AppPaths
 
 ALERT_THRESHOLD = 0.05
 ALERT_DELAY = "10 minutes"
-ANALYSIS_COLUMNS = [
-    "tenant_id", "hour_start", "received", "errors", "error_rate", "trip_date",
-    "stored_trips", "avg_fare_amount", "avg_driving_time_per_km", "avg_fare_per_km", "negative_durations",
-]
+ANALYSIS_SCHEMA = (
+    "tenant_id string, hour_start timestamp, received bigint, errors bigint, error_rate double, trip_date date, "
+    "stored_trips bigint, avg_fare_amount double, avg_driving_time_per_km double, avg_fare_per_km double, "
+    "negative_durations bigint"
+)
+ANALYSIS_COLUMNS = [field.split()[0] for field in ANALYSIS_SCHEMA.split(", ")]
 
 
 def hourly_error_stream(messages: DataFrame, delay: str = ALERT_DELAY) -> DataFrame:
     """Received and failed messages per tenant and closed arrival hour."""
-    rows = metrics.outcomes(with_validity(decode_messages(messages, keep=("payload",))))
+    rows = metrics.outcomes(with_validity(decode_messages(messages, keep=("value",))))
     hours = rows.withWatermark("timestamp", delay).groupBy("tenant_id", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("received"), F.count_if(~F.col("valid")).alias("errors")
     )
@@ -57,16 +61,21 @@ def day_summary(trips: DataFrame) -> DataFrame:
 
 def analyse(alerts: DataFrame, trips: DataFrame) -> DataFrame:
     """Each alert with the summary of its tenant's stored trips of the alert's day."""
-    tenants = alerts.select("tenant_id").distinct()
-    summary = day_summary(trips.join(tenants, "tenant_id", "left_semi"))
     keyed = alerts.select("*", F.to_date("hour_start").alias("trip_date"))
+    days = keyed.select(F.col("tenant_id").alias("_tenant"), F.col("trip_date").alias("_day")).distinct()
+    on_day = (F.col("tenant_id") == F.col("_tenant")) & (F.to_date("tpep_dropoff_datetime") == F.col("_day"))
+    summary = day_summary(trips.join(days, on_day, "left_semi"))
     return keyed.join(summary, ["tenant_id", "trip_date"], "left").select(*ANALYSIS_COLUMNS)
 
 
 def _on_alerts(paths: AppPaths, trips: Callable[[], DataFrame], threshold: float):
     def run(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.where(F.col("error_rate") > F.lit(threshold))
-        analyse(alerts, trips()).write.mode("overwrite").parquet(f"{paths.sink('alert_analysis')}/batch={batch_id}")
+        alerts = batch.where(F.col("error_rate") > F.lit(threshold)).persist()
+        try:
+            if not alerts.isEmpty():
+                analyse(alerts, trips()).write.mode("overwrite").parquet(f"{paths.sink('alert_analysis')}/batch={batch_id}")
+        finally:
+            alerts.unpersist()
 
     return run
 
@@ -85,4 +94,7 @@ def start_alert_analysis(
 
 
 def read_alert_analysis(spark, paths: AppPaths) -> DataFrame:
-    return spark.read.parquet(paths.sink("alert_analysis")).select(*ANALYSIS_COLUMNS)
+    """Every alert raised so far with its analysis; empty when none was."""
+    if not path_exists(spark, paths.sink("alert_analysis")):
+        return spark.createDataFrame([], ANALYSIS_SCHEMA)
+    return spark.read.schema(ANALYSIS_SCHEMA).parquet(paths.sink("alert_analysis"))

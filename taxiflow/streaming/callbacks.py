@@ -9,6 +9,12 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime, timezone
+
+
+def _as_text(value) -> str:
+    """Times as UTC text: Spark hands them over in the worker's own zone, without naming it."""
+    return value.astimezone(timezone.utc).isoformat() if isinstance(value, datetime) else str(value)
 
 
 class JsonLinesWriter:
@@ -29,7 +35,7 @@ class JsonLinesWriter:
         return True
 
     def process(self, row) -> None:
-        self._out.write(json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n")
+        self._out.write(json.dumps(row.asDict(), default=_as_text, ensure_ascii=False) + "\n")
 
     def close(self, error) -> None:
         if self._out is None:

@@ -49,8 +49,13 @@ def start_error_counts(errors: DataFrame, table: str, checkpoint: str, available
     return sinks.to_batches(error_counts(errors), write, checkpoint, mode="complete", available_now=available_now)
 
 
+COUNT_SCHEMA = (
+    "batch_id bigint, tenant_id string, error_type string, errors bigint, first_error_at timestamp, last_error_at timestamp"
+)
+
+
 def read_error_counts(spark: SparkSession, table: str) -> DataFrame:
     """The counts written by the latest batch."""
-    stored = spark.read.parquet(table)
+    stored = spark.read.schema(COUNT_SCHEMA).parquet(table)
     latest = stored.agg(F.max("batch_id").alias("batch_id"))
     return stored.join(latest, "batch_id").select("tenant_id", "error_type", "errors", "first_error_at", "last_error_at")

@@ -9,7 +9,7 @@ are attached to the running query with ``DataFrame.observe`` for live monitoring
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ BATCH_COUNTS = [
 
 def stamped_outcomes(messages: DataFrame) -> DataFrame:
     """One row per message: outcome flags, payload bytes, the trip fields and ``arrived_at``."""
-    decoded = with_validity(decode_messages(messages, keep=("payload",)))
+    decoded = with_validity(decode_messages(messages, keep=("value",)))
     rows = enrich(decoded.drop("corrupt"))
     valid = F.col("reason").isNull()
     delivered = valid & F.coalesce(metrics.delivery_rule(), F.lit(False))
@@ -42,7 +42,7 @@ def stamped_outcomes(messages: DataFrame) -> DataFrame:
         "*",
         valid.alias("valid"),
         delivered.alias("delivered"),
-        F.octet_length("payload").alias("payload_bytes"),
+        F.octet_length("value").alias("payload_bytes"),
         F.current_timestamp().alias("arrived_at"),
     )
 
@@ -58,7 +58,7 @@ def _batch_writer(paths: AppPaths):
         try:
             delivered = batch.where(F.col("delivered"))
             store_rows(delivered).write.mode("overwrite").parquet(f"{paths.sink('delivered')}/batch_id={batch_id}")
-            done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            done = F.timestamp_micros(F.lit(time.time_ns() // 1000))
             per_tenant = batch.groupBy("tenant_id").agg(
                 F.count(F.lit(1)).alias("received_events"),
                 F.count_if("valid").alias("input_events"),
@@ -67,11 +67,11 @@ def _batch_writer(paths: AppPaths):
                 F.count_if(~F.col("valid")).alias("deserialization_errors"),
                 F.count_if(F.col("valid") & ~F.col("delivered")).alias("processing_errors"),
                 F.sum(
-                    F.when(F.col("delivered"), (F.lit(done).cast("timestamp").cast("double") - F.col("arrived_at").cast("double")) * 1000.0)
+                    F.when(F.col("delivered"), (F.unix_micros(done) - F.unix_micros("arrived_at")) / F.lit(1000.0))
                 ).alias("processing_ms_sum"),
                 F.max(F.when(F.col("delivered"), F.col("arrived_at"))).alias("arrived_at"),
             )
-            per_tenant.withColumn("completed_at", F.lit(done).cast("timestamp")).write.mode("overwrite").parquet(
+            per_tenant.withColumn("completed_at", done).write.mode("overwrite").parquet(
                 f"{paths.sink('metrics')}/batch_id={batch_id}"
             )
         finally:

@@ -14,15 +14,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from taxiflow.functions.trip_schema import ENRICHED_COLUMNS
+from taxiflow.functions.trip_schema import ENRICHED_COLUMNS, ENRICHED_FIELDS
 from taxiflow.operators import landing
 from taxiflow.sources.landing import file_lines, relative_name
 from taxiflow.streaming import sinks
-from taxiflow.streaming.pipeline import STORE_SPREAD, AppPaths
+from taxiflow.streaming.pipeline import AppPaths
 
+# Files handed to one micro-batch; the rest wait for the next one.
 FILES_PER_TRIGGER = 64
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("tenant_id", T.StringType()),
+        *[T.StructField(name, dtype) for name, dtype in ENRICHED_FIELDS],
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
 
 
 def landed_files(spark: SparkSession, root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -48,12 +58,8 @@ def _load_batch(paths: AppPaths):
         try:
             landing.rejected_lines(scanned).write.mode("overwrite").parquet(f"{paths.sink('rejected')}/batch={batch_id}")
             rows = landing.loadable_trips(scanned).select("tenant_id", *ENRICHED_COLUMNS, *landing.LOAD_ORDER)
-            # Micro-batches run without adaptive execution, so each tenant is split over a
-            # fixed number of writers by line, as the trip store does.
-            spread = F.pmod(F.xxhash64(*landing.LOAD_ORDER), F.lit(STORE_SPREAD))
-            rows.repartition(F.col("tenant_id"), spread).write.mode("overwrite").partitionBy("tenant_id").parquet(
-                f"{paths.sink('versions')}/batch={batch_id}"
-            )
+            # A file belongs to one tenant, so the tasks that read the files write few folders each.
+            rows.write.mode("overwrite").partitionBy("tenant_id").parquet(f"{paths.sink('versions')}/batch={batch_id}")
         finally:
             scanned.unpersist()
 
@@ -69,7 +75,7 @@ def start_landing_load(spark: SparkSession, root: str, paths: AppPaths, availabl
 
 def read_landed_table(spark: SparkSession, paths: AppPaths) -> DataFrame:
     """The keyed trip tables: per tenant and trip key, the line greatest by file and line."""
-    versions = spark.read.parquet(paths.sink("versions")).drop("batch")
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(paths.sink("versions"))
     return landing.keyed_load(versions)
 
 

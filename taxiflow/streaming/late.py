@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxiflow.operators.windows import EVENT_TIME, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+from taxiflow.session import path_exists
 from taxiflow.streaming import sinks
 from taxiflow.streaming.pipeline import AppPaths, enriched_stream
 
@@ -27,15 +28,9 @@ LATE_COLUMNS = [
 ]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _late_watermark(spark: SparkSession, marks: str, batch_id: int, delay: str):
     """The watermark batch ``batch_id`` uses for late rows, or None before there is one."""
-    if not _exists(spark, marks):
+    if not path_exists(spark, marks):
         return None
     row = (
         spark.read.parquet(marks)
@@ -83,7 +78,7 @@ def start_late_report(
 
 
 def read_late_report(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    if not _exists(spark, paths.sink("late")):
+    if not path_exists(spark, paths.sink("late")):
         schema = "batch_id bigint, late_watermark timestamp, tenant_id string, topic string, partition int, offset bigint, tpep_dropoff_datetime timestamp, window_start timestamp, window_end timestamp"
         return spark.createDataFrame([], schema)
     return spark.read.parquet(paths.sink("late")).select(*LATE_COLUMNS)

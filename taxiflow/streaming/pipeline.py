@@ -18,9 +18,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from taxiflow.functions.trip_schema import ENRICHED_COLUMNS, TRIP_KEY
+from taxiflow.functions.trip_schema import ENRICHED_COLUMNS, ENRICHED_FIELDS, ENVELOPE_SCHEMA, TRIP_KEY
 from taxiflow.operators import records
 from taxiflow.operators.keyed import latest_per_key
 from taxiflow.operators.trips import decode_messages, rejected_trips, valid_condition
@@ -31,6 +32,14 @@ from taxiflow.streaming import sinks
 STORED_KEY = ["tenant_id", *TRIP_KEY]
 STORED_COLUMNS = ["tenant_id", *ENRICHED_COLUMNS]
 STORE_ORDER = ["timestamp", "partition", "offset"]
+STORE_SCHEMA = T.StructType(
+    [
+        T.StructField("tenant_id", T.StringType()),
+        *[T.StructField(name, dtype) for name, dtype in ENRICHED_FIELDS],
+        *[ENVELOPE_SCHEMA[name] for name in STORE_ORDER],
+    ]
+)
+WINDOWED_VALUES = ["pulocationid", "driving_time_per_km", "fare_per_km"]
 
 
 @dataclass(frozen=True)
@@ -53,25 +62,25 @@ def enriched_stream(messages: DataFrame) -> DataFrame:
     return enrich(valid)
 
 
-STORE_SPREAD = 4
-
-
-def store_rows(enriched: DataFrame, spread: int = STORE_SPREAD) -> DataFrame:
+def store_rows(enriched: DataFrame) -> DataFrame:
     """Rows of the trip store: the stored columns and the envelope order.
 
-    Rows are regrouped by tenant before writing, so a micro-batch writes a few files per
-    tenant instead of one per task and tenant; ``spread`` splits each tenant over that
-    many writers by offset, so a hot tenant cannot pile its whole batch onto one task.
+    Rows are written by the task that read them: a tenant has its own topics, so a task
+    holds few tenants, no shuffle is needed, and a hot tenant's writers grow with its batch.
     A period filter on dropoff (``load_trips``) is pushed to the Parquet scan, where
     row-group statistics skip what lies outside; ``compact`` rewrites the store sorted.
     """
-    rows = enriched.select(*STORED_COLUMNS, *STORE_ORDER)
-    return rows.repartition(F.col("tenant_id"), F.pmod(F.col("offset"), F.lit(spread)))
+    return enriched.select(*STORED_COLUMNS, *STORE_ORDER)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """Every stored version of every trip, with its envelope order."""
+    return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 
 def read_trip_table(spark: SparkSession, store: str) -> DataFrame:
     """The keyed trip table: per tenant and trip key, the row of the latest message."""
-    versions = spark.read.parquet(store)
+    versions = read_store(spark, store)
     values = [c for c in ENRICHED_COLUMNS if c not in TRIP_KEY]
     return latest_per_key(versions, STORED_KEY, values, STORE_ORDER).select(*STORED_COLUMNS)
 
@@ -98,15 +107,15 @@ def window_stream(
 
     ``period`` keeps only trips with dropoff in ``[start, end)`` before the watermark, so
     stray dates move neither the windows nor the watermark. ``dedupe`` counts each tenant
-    and trip key once; the key holds the event time, so its state expires with the
-    watermark.
+    and trip key once, by its first message in envelope order, whichever is read first;
+    the key holds the event time, so its state expires with the watermark.
     """
     trips = enriched_stream(messages)
     if period is not None:
         trips = trips.where(in_period(period))
     trips = trips.withWatermark("tpep_dropoff_datetime", delay)
     if dedupe:
-        trips = trips.dropDuplicates(STORED_KEY)
+        trips = latest_per_key(trips, STORED_KEY, WINDOWED_VALUES, STORE_ORDER, earliest=True)
     return window_means(trips, keys=keys)
 
 
@@ -179,4 +188,4 @@ def run_app(spark: SparkSession, messages: DataFrame, paths: AppPaths, available
     if available_now:
         sinks.run_all(queries)
     else:
-        sinks.wait_any(spark, queries)
+        sinks.wait_any(queries)

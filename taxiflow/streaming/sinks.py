@@ -3,7 +3,8 @@
 Every sink here is restart-safe: the Parquet file sink commits each micro-batch to its
 ``_spark_metadata`` log, so a batch that fails part-way leaves no visible files and a
 restart from the checkpoint writes it again exactly once. Readers of a sink folder go
-through that log (``spark.read.parquet`` on the folder does so by itself).
+through that log (``spark.read`` on the folder does so by itself) and name the schema, so
+that tenant ids stay text and a sink without rows reads as an empty table.
 """
 
 from __future__ import annotations
@@ -128,14 +129,16 @@ def run_all(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
 
 
-def wait_any(spark, queries: list[StreamingQuery]) -> None:
-    """Block until one query stops, then stop the others (the app's lifetime)."""
-    if not queries:
-        return
+def wait_any(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Block until one of ``queries`` stops, then stop the others (the app's lifetime).
+
+    Other queries of the session, running or finished, do not matter. The failure of a
+    query is raised.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while not any([q.awaitTermination(poll_seconds / len(queries)) for q in queries]):
+            pass
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()

@@ -6,10 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxiflow.functions.trip_schema import ENRICHED_COLUMNS, TRIP_KEY
 from taxiflow.operators.keyed import latest_per_key
-from taxiflow.streaming.pipeline import STORE_ORDER, STORED_COLUMNS, STORED_KEY
+from taxiflow.session import path_exists
+from taxiflow.streaming.pipeline import STORE_ORDER, STORED_COLUMNS, STORED_KEY, read_store
 
 
 def compact(spark: SparkSession, store: str, snapshots: str, table: str) -> DataFrame:
@@ -20,7 +22,7 @@ def compact(spark: SparkSession, store: str, snapshots: str, table: str) -> Data
     the new one, never a mix. The snapshot keeps the envelope order, so compacting again
     (or compacting the snapshot with later appends) picks the same rows.
     """
-    versions = spark.read.parquet(store)
+    versions = read_store(spark, store)
     values = [c for c in ENRICHED_COLUMNS if c not in TRIP_KEY] + STORE_ORDER
     current = latest_per_key(versions, STORED_KEY, values, STORE_ORDER)
     folder = f"{snapshots.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
@@ -38,6 +40,11 @@ def compact(spark: SparkSession, store: str, snapshots: str, table: str) -> Data
     return spark.table(table).select(*STORED_COLUMNS)
 
 
+def archive_schema(decoded: DataFrame) -> T.StructType:
+    """Columns and types of the archive of ``decoded`` messages."""
+    return T.StructType([*decoded.schema, T.StructField("dropoff_date", T.DateType())])
+
+
 def archive_new_messages(decoded: DataFrame, archive: str, spark: SparkSession) -> None:
     """Append to ``archive`` the decoded envelopes it does not hold yet.
 
@@ -48,8 +55,8 @@ def archive_new_messages(decoded: DataFrame, archive: str, spark: SparkSession)
     and dropoff date.
     """
     fresh = decoded.dropDuplicates(["topic", "partition", "offset"])
-    if _exists(spark, archive):
-        done = spark.read.parquet(archive).groupBy("topic", "partition").agg(F.max("offset").alias("_done"))
+    if path_exists(spark, archive):
+        done = spark.read.schema(archive_schema(decoded)).parquet(archive).groupBy("topic", "partition").agg(F.max("offset").alias("_done"))
         fresh = fresh.join(done, ["topic", "partition"], "left").where(
             F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
         ).drop("_done")
@@ -62,10 +69,3 @@ def archive_new_messages(decoded: DataFrame, archive: str, spark: SparkSession)
         .partitionBy("tenant_id", "dropoff_date")
         .parquet(archive)
     )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

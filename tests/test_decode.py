@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import envelopes, trip, utc
@@ -70,3 +71,26 @@ def test_encoded_nan_is_null(spark):
     texts = [r[0] for r in df.select(json_record(df.schema, ["x", "y"])).collect()]
     assert texts[0] == '{"x":null,"y":1.5}'
     assert texts[1].startswith('{"x":null,')
+
+
+FLAT = '{"vendorid": 1, "trip_distance": 2.5, "store_and_fwd_flag": "N"}'
+
+
+@pytest.mark.parametrize("text", [FLAT + " x", FLAT + FLAT, FLAT + "}", FLAT + "] x", FLAT.replace('"', "'"), "[" + FLAT + "]"])
+def test_payload_must_be_one_object_and_nothing_else(spark, text):
+    (row,) = decode(spark, [text])
+    assert row.corrupt and row.vendorid is None and row.trip_distance is None
+
+
+@pytest.mark.parametrize(
+    "field, old, new",
+    [
+        ("store_and_fwd_flag", '"N"', "5"),
+        ("store_and_fwd_flag", '"N"', "true"),
+        ("trip_distance", "2.5", '"Infinity"'),
+        ("trip_distance", "2.5", '"2.5"'),
+    ],
+)
+def test_value_of_another_kind_is_null_and_corrupt(spark, field, old, new):
+    (row,) = decode(spark, [FLAT.replace(old, new)])
+    assert row.corrupt and row[field] is None and row.vendorid == 1
