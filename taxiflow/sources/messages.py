@@ -36,7 +36,9 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int =
     ``max_files_per_trigger`` bounds a micro-batch; files beyond it wait for the next one.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # A plain path must be a folder here; a pattern, even one of a single name, may be a file too.
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}" if parent else path)
 
 
 def subscribe(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "latest") -> DataFrame:
