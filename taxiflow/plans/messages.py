@@ -42,11 +42,6 @@ def negative_duration_trips(spark: SparkSession, folder: str) -> DataFrame:
     return enriched(spark, folder).where(F.col("driving_time") < 0)
 
 
-def dead_letter_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Error records for every rejected message, as sent to the tenant's error topic."""
-    return records.dead_letters(rejected_trips(decoded(spark, folder, keep=("payload",))))
-
-
 def routed_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips with their routing key, stored in one partition per tenant."""
     routed = records.with_routing_key(valid(spark, folder)).select(*ENVELOPE_COLUMNS[:4], "routing_key")

@@ -94,6 +94,17 @@ def tenant_stream_app(spark: SparkSession, folder: str) -> DataFrame:
     return _windows(spark, paths)
 
 
+def dead_letter_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected message published as an error record on its tenant's error sink."""
+    from taxiflow.streaming import errors as E
+
+    paths = _paths(spark, "dead-letters")
+    sinks.run_all([P.start_dead_letter_branch(message_stream(spark, folder), paths)])
+    return E.read_errors(spark, paths.sink("errors")).select(
+        "tenant_id", "error_type", "message", "topic", "partition", "offset", "record"
+    )
+
+
 def error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters published by the stream, consumed as a second stream and counted."""
     from taxiflow.streaming import errors as E

@@ -28,6 +28,11 @@ def stream_errors(spark: SparkSession, error_sink: str) -> DataFrame:
     return spark.readStream.schema(ERROR_RECORD_SCHEMA).parquet(error_sink)
 
 
+def read_errors(spark: SparkSession, error_sink: str) -> DataFrame:
+    """Every error record on the sink."""
+    return spark.read.schema(ERROR_RECORD_SCHEMA).parquet(error_sink)
+
+
 def error_counts(errors: DataFrame) -> DataFrame:
     """Errors, first and last envelope time per tenant and error type."""
     return errors.groupBy("tenant_id", "error_type").agg(

@@ -10,7 +10,7 @@ from taxiflow.plans import history, ingest, landing, messages, quality, services
 JOBS = [
     messages.message_envelopes, messages.decode_trip_messages, messages.validate_trip_messages,
     messages.rejected_trip_messages, messages.enrich_trip_messages, messages.negative_duration_trips,
-    messages.dead_letter_records, messages.routed_trips, messages.trip_ingest_records,
+    streams.dead_letter_records, messages.routed_trips, messages.trip_ingest_records,
     quality.dedupe_trips, quality.trip_key_conflicts, quality.duplicate_messages, quality.message_field_profile,
     quality.hourly_stream_metrics, quality.error_rate_alerts, quality.arrival_lag_quantiles, quality.approx_distinct_trips,
     history.hourly_peaks_valleys, history.average_distance, history.daily_average_fare, history.monthly_average_fare,
@@ -46,7 +46,7 @@ def test_stream_metrics_add_up(spark, tables):
 
 def test_stream_table_equals_batch_table(spark, tables):
     streamed = streams.stream_trip_table(spark, tables)
-    batch = history.stored_trips(spark, tables)
+    batch = history.latest_trips(messages.enrich_trip_messages(spark, tables))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
