@@ -36,7 +36,7 @@ GROUP_BYTES = 1 << 21
 
 STRETCH = np.dtype([("doc", np.int64), ("start", np.int32), ("windows", np.int32)])
 SPAN = np.dtype([("doc", np.int64), ("start", np.int32), ("length", np.int32)])
-_CODEC = pa.Codec("zstd", compression_level=3)
+_CODEC = pa.Codec("zstd", compression_level=6)
 _KEYS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -118,7 +118,7 @@ def _deal(buckets: int):
                     spans = np.empty(len(known), SPAN)
                     spans["doc"], spans["start"], spans["length"] = doc[known], local[known], count[known] + LENGTH - 1
                     text = b"".join([data[a:z] for a, z in zip(s.tolist(), (s + n + LENGTH - 1).tolist(), strict=True)])
-                    out.append((b, len(fresh), _packed(entries.tobytes()), _packed(text), spans.tobytes()))
+                    out.append((b, len(fresh), _packed(_planes(entries)), _packed(text), spans.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)], names=["bucket", "n", "entries", "text", "spans"])
 
     return run
@@ -138,6 +138,15 @@ def _joined(batch: pa.RecordBatch, parts: int = 16) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at)
 
 
+def _planes(entries: np.ndarray) -> bytes:
+    """The first byte of every entry, then every second byte, and so on: ids and counts pack better so."""
+    return entries.view(np.uint8).reshape(-1, STRETCH.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(STRETCH.itemsize, -1).T.tobytes(), STRETCH)
+
+
 def _packed(data: bytes) -> bytes:
     return _CODEC.compress(data, asbytes=True) if data else b""
 
@@ -192,7 +201,7 @@ def _settle(groups: int):
 
     def run(table: pa.Table) -> pa.Table:
         spans = [np.frombuffer(x, SPAN) for x in table["spans"].to_pylist()]
-        entries = [np.frombuffer(_unpacked(x, n * STRETCH.itemsize), STRETCH) for x, n in zip(table["entries"].to_pylist(), table["n"].to_pylist(), strict=True)]
+        entries = [_from_planes(_unpacked(x, n * STRETCH.itemsize)) for x, n in zip(table["entries"].to_pylist(), table["n"].to_pylist(), strict=True)]
         sizes = [int((e["windows"].astype(np.int64) + LENGTH - 1).sum()) for e in entries]
         data = np.frombuffer(b"".join(_unpacked(x, n) for x, n in zip(table["text"].to_pylist(), sizes, strict=True)), np.uint8)
         e = np.concatenate([*entries, np.empty(0, STRETCH)])
