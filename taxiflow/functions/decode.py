@@ -40,7 +40,7 @@ RAW_TRIP_SCHEMA = T.StructType(
     ]
 )
 # Text of a JSON value that was not a string: a number, true, false, an object or an array.
-_NOT_TEXT = r"^(true|false|-?[0-9]|-?Infinity|NaN|\{|\[)"
+NOT_TEXT = r"^(true|false|-?[0-9]|-?Infinity|NaN|\{|\[)"
 
 
 def parse_time_text(text: Column) -> Column:
@@ -85,7 +85,7 @@ def decoded_columns(raw: Column, payload: Column) -> list[Column]:
             value = F.when(~is_nan & ~quoted, value)
         elif name in _TEXT_FIELDS:
             # Values of other kinds read as their text.
-            unquoted = value.rlike(_NOT_TEXT) & ~_quoted(payload, name)
+            unquoted = value.rlike(NOT_TEXT) & ~_quoted(payload, name)
             bad.append(unquoted)
             value = F.when(~unquoted, value)
         fields.append(value.alias(name))

@@ -142,3 +142,20 @@ def traffic_by_location(trips: DataFrame, tenant: str = TENANT, time_col: str =
 def period_filter(trips: DataFrame, start: str, end: str, time_col: str = DROPOFF) -> DataFrame:
     """Trips whose ``time_col`` lies in ``[start, end)``; prunes date partitions when stored so."""
     return trips.where((F.col(time_col) >= F.lit(start).cast("timestamp")) & (F.col(time_col) < F.lit(end).cast("timestamp")))
+
+
+def daily_summary(trips: DataFrame, tenant: str = TENANT, time_col: str = PICKUP) -> DataFrame:
+    """One row per tenant and pickup day: trips, plain means, and the commonest hour, payment type and distance range.
+
+    The lowest value wins ties. The range below the first edge has no lower bound, so it
+    counts as the lowest and is reported as NULL.
+    """
+    low = F.coalesce(bucket_bounds(F.col("trip_distance"))[0], F.lit(float("-inf")))
+    days = trips.groupBy(tenant, F.to_date(time_col).alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.avg(c).alias(f"avg_{c}") for c in ("trip_distance", "fare_amount", "tip_amount")],
+        F.mode(F.hour(time_col), True).alias("peak_hour"),
+        F.mode("payment_type", True).alias("top_payment_type"),
+        F.mode(F.when(F.col("trip_distance").isNotNull(), low), True).alias("_low"),
+    )
+    return days.withColumn("top_distance_low", F.when(F.col("_low") >= DEFAULT_EDGES[0], F.col("_low"))).drop("_low")
