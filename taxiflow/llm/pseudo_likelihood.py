@@ -118,25 +118,33 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
+def _drawn(rows: np.ndarray, row_keys: np.ndarray, share: float) -> np.ndarray:
+    """Whether each word is drawn, by the key of its row and its place there, whatever the word is."""
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return mix(row_keys[rows] ^ mix(place.astype(np.uint64) + np.uint64(1))) >> np.uint64(11) < np.uint64(int(share * (1 << 53)))
+
+
 def _training_words(classes: Classes, share: float):
-    """A share of all words, chosen by their place and surroundings, as rows of classes."""
+    """An even share of all words, as rows of classes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                own, around, _, hashes = classes.around(Texts(part.column(0)))
-                near = mix(hashes ^ (np.r_[hashes[1:], hashes[:1]] >> np.uint64(1)))
-                chosen = (near >> np.uint64(11)) < np.uint64(int(share * (1 << 53)))
+                own, around, rows, _ = classes.around(Texts(part.column("text")))
+                chosen = _drawn(rows, part.column("key").to_numpy().view(np.uint64), share)
                 rows = np.concatenate([own[chosen, None], around[chosen]], 1).astype(np.int16)
                 yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()])], names=["words"])
 
     return run
 
 
-def fit_language_model(docs: DataFrame, text: str = "text") -> tuple[Classes, Network]:
-    """Count all words, give the frequent ones a class, and train the network on words from all texts."""
-    texts = docs.select(F.col(text).alias("text"))
-    counts = store(texts.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+def fit_language_model(docs: DataFrame, text: str = "text", key: str = "doc_id") -> tuple[Classes, Network]:
+    """Count all words, give the frequent ones a class, and train the network on words from all texts.
+
+    ``key`` tells texts apart, so that copies of one text do not all give the same words.
+    """
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(key, text).alias("key"))
+    counts = store(texts.select("text").mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(SIDE * SIDE - 1).collect()]
     words = np.array(top, np.int64).view(np.uint64)

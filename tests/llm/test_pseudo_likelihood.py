@@ -35,5 +35,19 @@ def test_prefers_real_order(spark):
     assert by[5003].n_words == 200_000 and by[5004].log_likelihood < by[0].mean_log_likelihood
 
 
+def test_training_words_are_drawn_evenly(spark, monkeypatch):
+    monkeypatch.setattr(P, "TRAINING_WORDS", 20_000)
+    seen, fit = [], P.Network.fit
+    monkeypatch.setattr(P.Network, "fit", lambda self, own, around, **more: seen.append((own, around[:, 2])) or fit(self, own, around, **more))
+    rng = random.Random(3)
+    texts = [sentence(rng) for _ in range(6000)] + [["w1", "w7"] * 10] * 500
+    classes, _ = P.fit_language_model(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    own, after = seen[0]
+    total = sum(map(len, texts))
+    assert 0.9 < len(own) / 20_000 < 1.1
+    drawn = np.unique(own * 2000 + after, return_counts=True)[1]
+    assert len(drawn) >= 300 and drawn.max() < 1.3 * 20_000 / total * 5500
+
+
 def test_empty_table(spark):
     assert P.likelihood_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
