@@ -5,6 +5,10 @@ window of ``SURE_WORDS`` words the one with the least hash is kept as a fingerpr
 repeat of that many words shares one. A fingerprint joins its first occurrence, by document id
 and then line; the match is extended line by line both ways, and the later run is removed.
 
+The first occurrence of a frequent fingerprint may stand among other lines than a later repeat.
+So the shortest runs of ``SURE_WORDS`` words from each line on, and up to each line, join their own
+first occurrence too. Together they cover every repeat of that many words, whoever holds it first.
+
 Defined results: lines are compared without ASCII case, empty lines are no lines; null texts stay
 null; rows with one id are one document; rows without an id stay as they are.
 """
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from taxiflow.llm.text_arrays import SPACED, Texts, Words, byte_class, slices
+from taxiflow.llm.text_arrays import SPACED, Texts, Words, byte_class, run_hashes, slices
 
 MATCH_WORDS = 20
 SURE_WORDS = 50
@@ -51,15 +55,35 @@ def fingerprints(hashes: list[int], total: list[int]) -> list[tuple[int, int, in
     return sorted(chosen, key=lambda run: run[1])
 
 
+def sure_runs(total: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of ``SURE_WORDS`` words from each line on and up to each line.
+
+    ``total`` counts the words before each line of all texts; text ``i`` has the lines ``first[i]:first[i + 1]``.
+    """
+    line, size = np.arange(len(total) - 1), np.diff(first)
+    low, high = np.repeat(first[:-1], size), np.repeat(first[1:], size)
+    end = np.searchsorted(total, total[:-1] + SURE_WORDS)
+    start = np.searchsorted(total, total[1:] - SURE_WORDS, "right") - 1
+    onward, back = end <= high, start >= low
+    runs = np.concatenate([line[onward] * len(total) + end[onward], start[back] * len(total) + line[back] + 1])
+    return np.divmod(np.unique(runs), len(total))
+
+
 def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per fingerprint, with the hashes of the lines before and after it, nearest first."""
+    """A row per fingerprint, with the hashes of the lines before and after it, nearest first; and one per sure run."""
+    names = ["key", "doc", "line", "end", "before", "after"]
     for batch in batches:
         for part in slices(batch, "text"):
             texts = Texts(part.column("text"))
             lines, words = texts.words(LINES), texts.words(SPACED)
-            every = lines.hashes().view(np.int64).tolist()
-            before = np.searchsorted(words.starts, [*lines.starts, len(texts.data)]).tolist()
-            rows = []
+            hashed, counted = lines.hashes(), np.searchsorted(words.starts, [*lines.starts, len(texts.data)])
+            starts, ends = sure_runs(counted, lines.first)
+            if len(starts):
+                row = np.searchsorted(lines.first, starts, "right") - 1
+                none = pa.ListArray.from_arrays(pa.array(np.zeros(len(starts) + 1, np.int32)), pa.array([], pa.int64()))
+                places = [pa.array((x - lines.first[row]).astype(np.int32)) for x in (starts, ends)]
+                yield pa.RecordBatch.from_arrays([pa.array(run_hashes(hashed, starts, ends).view(np.int64)), part.column("doc_id").take(pa.array(row)), *places, none, none], names=names)
+            every, before, rows = hashed.view(np.int64).tolist(), counted.tolist(), []
             for doc, a, b in zip(part.column("doc_id").to_pylist(), lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True):
                 hashes, total = every[a:b], before[a : b + 1]
                 for key, i, e in fingerprints(hashes, total):
@@ -69,7 +93,7 @@ def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append((key, doc, i, e, hashes[low:i][::-1], hashes[e:high]))
             types = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=["key", "doc", "line", "end", "before", "after"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
 def _agree(a: str, b: str) -> Column:

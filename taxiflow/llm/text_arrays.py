@@ -113,6 +113,14 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each run ``starts[k]:ends[k]`` of values, of any length."""
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text, one row at least."""
     offsets = Texts(batch.column(column)).offsets

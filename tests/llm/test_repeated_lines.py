@@ -34,6 +34,19 @@ def test_long_repeats_go_and_firsts_stay(spark):
     assert kept.columns == df.columns
 
 
+def test_repeats_beside_a_frequent_line_go(spark):
+    rng = random.Random(9)
+    frequent = line(rng, 25)
+    passages = [line(rng, 30) for _ in range(40)]
+    docs = [(0, "\n".join([line(rng, 30), frequent, line(rng, 30)]))]
+    for i, passage in enumerate(passages):
+        around = [passage, frequent] if i % 2 else [frequent, passage]
+        docs += [(k, "\n".join([line(rng, 30), *around, line(rng, 30)])) for k in (2 * i + 1, 2 * i + 2)]
+    got = {r.doc_id: r.text.split("\n") for r in L.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, passage in enumerate(passages):
+        assert passage in got[2 * i + 1] and len(got[2 * i + 2]) == 2, i
+
+
 def test_whole_copies_are_dropped_and_n_chars_follows(spark):
     rng = random.Random(6)
     text = "\n".join(line(rng, 30) for _ in range(4))
