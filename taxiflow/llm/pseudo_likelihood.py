@@ -3,14 +3,20 @@
 Words are counted over the whole corpus. The most frequent ones get a place each in a grid of
 ``SIDE * SIDE`` classes, all others share one. A small network, trained here, sees two words on
 either side of a masked one and predicts the row of its class, then the column given the row.
-A word's probability is that of its class, divided among the distinct words that share it; the
-sum of the logarithms is the pseudo-likelihood of the text.
+The shared class is a binary tree with a leaf for each word seen ``LEAF_COUNT`` times or more, so
+the tree grows with the corpus; every fork is a logistic regression on the network's hidden layer.
+Words too rare to learn from share one leaf evenly. The sum of the logarithms of the words'
+probabilities is the pseudo-likelihood of the text.
+
+A first model is trained on a sample. Each task then trains it on its own share of masked words,
+which grow with the corpus, and the weights are averaged; they vary slightly with the partitions.
 
 Defined results: a null or wordless text has no words, a sum of 0 and no mean.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,14 +32,20 @@ from taxiflow.llm.text_arrays import ALNUM, Texts, map_texts, mix, slices
 SIDE = 32
 REACH = (-2, -1, 1, 2)
 HIDDEN = 32
-#: Masked words that the network is trained on, about; they are drawn evenly from all texts.
+#: Masked words that the first model is trained on, about, and that a task holds at once.
 TRAINING_WORDS = 200_000
+#: Share of all words that are masked for training; small corpora use up to ``TRAINING_WORDS``.
+MASKED = 0.15
+LEAF_COUNT = 20
 OUTSIDE = SIDE * SIDE  # what stands beyond the ends of a text
 
 
 @dataclass(frozen=True)
 class Classes:
-    """``words`` are the sorted hashes of the words with a class of their own, ``ids`` those classes; class 0 is shared."""
+    """``words`` are the sorted hashes of the words told apart, ``ids`` their classes, or ``OUTSIDE`` plus their leaves in class 0.
+
+    ``sharing`` words are on leaf 0.
+    """
 
     words: np.ndarray
     ids: np.ndarray
@@ -46,14 +58,61 @@ class Classes:
         return np.where(self.words[at] == hashes, self.ids[at], 0)
 
     def around(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Class of each word, classes of those around it, its row and its hash."""
+        """Class of each word, its leaf in class 0, classes of the words around it, and its row."""
         words = texts.words(ALNUM)
-        hashes, rows = words.hashes(), words.rows()
+        number, rows = self(words.hashes()), words.rows()
         padded = np.full(len(rows) + 2 * len(texts) + 2, OUTSIDE)
         at = np.arange(len(rows)) + 2 * rows + 2
-        own = self(hashes)
+        own = np.where(number > OUTSIDE, 0, number)
         padded[at] = own
-        return own, np.stack([padded[at + r] for r in REACH], 1), rows, hashes
+        return own, np.maximum(number - OUTSIDE, 0), np.stack([padded[at + r] for r in REACH], 1), rows
+
+
+class Tree:
+    """A binary tree over leaves, split where their counts balance; untrained, it gives each leaf its share of the count.
+
+    The fork between the leaves ``k - 1`` and ``k`` has the number ``k``; 0 stands for none.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        total = np.concatenate([[0], np.cumsum(counts, dtype=float)])
+        self.below = np.zeros((2, len(counts)), np.int32)
+        self.odds = np.zeros(len(counts), np.float32)
+        self.vectors = np.zeros((len(counts), HIDDEN), np.float32)
+        low, high, side, above = np.array([[0], [len(counts)], [0], [0]])
+        while (open_ := high - low > 1).any():
+            low, high, side, above = low[open_], high[open_], side[open_], above[open_]
+            fork = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+            self.below[side, above] = fork
+            self.odds[fork] = np.log((total[high] - total[fork]) / (total[fork] - total[low]))
+            low, high = np.concatenate([low, fork]), np.concatenate([fork, high])
+            side, above = np.repeat([0, 1], len(fork)), np.concatenate([fork, fork])
+
+    def _forks(self, leaf: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level: the words that meet a fork, the fork, their hidden layer, their turn and its log-odds."""
+        some, fork = np.arange(len(leaf)), np.full(len(leaf), self.below[0, 0])
+        while len(some := some[fork > 0]):
+            fork = fork[fork > 0]
+            turn, seen = leaf[some] >= fork, hidden[some]
+            yield some, fork, seen, turn, np.einsum("ij,ij->i", seen, self.vectors[fork]) + self.odds[fork]
+            fork = self.below[turn.astype(np.int8), fork]
+
+    def log_probability(self, leaf: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(leaf))
+        for some, _, _, turn, odds in self._forks(leaf, hidden):
+            out[some] -= np.logaddexp(0, np.where(turn, -odds, odds))
+        return out
+
+    def fit(self, leaf: np.ndarray, hidden: np.ndarray, size: np.ndarray, uses: np.ndarray, batch: int = 4096, rate: float = 0.1) -> None:
+        """One pass; ``size`` holds the squared slopes so far and ``uses`` how often each fork was met."""
+        for at in range(0, len(leaf), batch):
+            for _, fork, seen, turn, odds in self._forks(leaf[at : at + batch], hidden[at : at + batch]):
+                order = np.argsort(fork)
+                known, first, n = np.unique(fork[order], return_index=True, return_counts=True)
+                slope = np.add.reduceat((seen * (1 / (1 + np.exp(-odds)) - turn)[:, None])[order], first)
+                size[known] += (slope**2).mean(1)
+                uses[known] += n
+                self.vectors[known] -= rate * slope / np.sqrt(1 + size[known])[:, None]
 
 
 class Network:
@@ -66,20 +125,28 @@ class Network:
             "inputs": small(len(REACH), OUTSIDE + 1, HIDDEN), "hidden": small(HIDDEN), "row": small(HIDDEN, SIDE), "row0": small(SIDE),
             "column": small(HIDDEN, SIDE), "column0": small(SIDE, SIDE),
         }
+        self.tree = Tree(np.ones(1))
+
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        w = self.weights
+        return np.tanh(sum(w["inputs"][k][around[:, k]] for k in range(len(REACH))) + w["hidden"])
 
     def _forward(self, around: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         w = self.weights
-        hidden = np.tanh(sum(w["inputs"][k][around[:, k]] for k in range(len(REACH))) + w["hidden"])
+        hidden = self.hidden(around)
         return hidden, _softmax(hidden @ w["row"] + w["row0"]), _softmax(hidden @ w["column"] + w["column0"][row])
 
-    def log_probability(self, own: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Of each class, given those around it."""
+    def log_probability(self, own: np.ndarray, around: np.ndarray, leaf: np.ndarray | None = None) -> np.ndarray:
+        """Of each class, and of the leaf in class 0 if given, by the classes around it."""
         out = np.empty(len(own))
         for at in range(0, len(own), 8192):
             row, column = np.divmod(own[at : at + 8192], SIDE)
-            _, p, q = self._forward(around[at : at + 8192], row)
+            hidden, p, q = self._forward(around[at : at + 8192], row)
             some = np.arange(len(row))
             out[at : at + 8192] = np.log(p[some, row] + 1e-12) + np.log(q[some, column] + 1e-12)
+            if leaf is not None:
+                shared = np.flatnonzero(own[at : at + 8192] == 0)
+                out[at + shared] += self.tree.log_probability(leaf[at + shared], hidden[shared])
         return out
 
     def fit(self, own: np.ndarray, around: np.ndarray, rounds: int = 4, batch: int = 1024, rate: float = 0.01) -> Network:
@@ -124,36 +191,110 @@ def _drawn(rows: np.ndarray, row_keys: np.ndarray, share: float) -> np.ndarray:
     return mix(row_keys[rows] ^ mix(place.astype(np.uint64) + np.uint64(1))) >> np.uint64(11) < np.uint64(int(share * (1 << 53)))
 
 
-def _training_words(classes: Classes, share: float):
-    """An even share of all words, as rows of classes."""
+def _masked(batches: Iterator[pa.RecordBatch], classes: Classes, share: float) -> Iterator[np.ndarray]:
+    """An even share of all words as rows of class, leaf and classes around, about ``TRAINING_WORDS`` at a time."""
+    held, n = [], 0
+    for batch in batches:
+        for part in slices(batch, "text"):
+            own, leaf, around, rows = classes.around(Texts(part.column("text")))
+            chosen = _drawn(rows, part.column("key").to_numpy().view(np.uint64), share)
+            held.append(np.concatenate([own[chosen, None], leaf[chosen, None], around[chosen]], 1).astype(np.int32))
+            n += len(held[-1])
+            if n >= TRAINING_WORDS:
+                yield np.concatenate(held)
+                held, n = [], 0
+    if n:
+        yield np.concatenate(held)
+
+
+def _vectors(ids: np.ndarray, uses: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(uses, pa.float64()), pa.array([v.tobytes() for v in vectors], pa.binary())], names=["id", "uses", "vector"])
+
+
+def _mean(table: pa.Table) -> pa.Table:
+    """The mean vector of each id, weighted by its uses."""
+    known, place = np.unique(np.asarray(table["id"]), return_inverse=True)
+    uses = np.asarray(table["uses"])
+    total = np.zeros((len(known), HIDDEN))
+    np.add.at(total, place, np.frombuffer(b"".join(table["vector"].to_pylist()), np.float32).reshape(-1, HIDDEN) * uses[:, None])
+    count = np.bincount(place, uses)
+    return pa.Table.from_batches([_vectors(known, count, (total / count[:, None]).astype(np.float32))])
+
+
+def _trained(texts: DataFrame, classes: Classes, network: Network, share: float, train) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors that ``train`` makes of the masked words of each task, averaged over the tasks."""
+    model = texts.sparkSession.sparkContext.broadcast((classes, network))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                own, around, rows, _ = classes.around(Texts(part.column("text")))
-                chosen = _drawn(rows, part.column("key").to_numpy().view(np.uint64), share)
-                rows = np.concatenate([own[chosen, None], around[chosen]], 1).astype(np.int16)
-                yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()])], names=["words"])
+        classes, network = model.value
+        ids, uses, vectors = train(copy.deepcopy(network), _masked(batches, classes, share))
+        for at in range(0, len(ids), 10_000):
+            yield _vectors(ids[at : at + 10_000], uses[at : at + 10_000], vectors[at : at + 10_000])
+
+    schema = "id long, uses double, vector binary"
+    found = texts.mapInArrow(run, schema).groupBy(F.floor(F.col("id") / 256)).applyInArrow(_mean, schema).toArrow()
+    return np.asarray(found["id"]), np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, HIDDEN)
+
 
-    return run
+def _train_network(network: Network, masked: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n = 0
+    for words in masked:
+        network.fit(words[:, 0], words[:, 2:], rounds=1, batch=4096, rate=0.002)
+        n += len(words)
+    rows = np.concatenate([w.reshape(-1, HIDDEN) for w in network.weights.values()])
+    return np.arange(len(rows) if n else 0), np.full(len(rows) if n else 0, n), rows
+
+
+def _train_tree(network: Network, masked: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    tree = network.tree
+    size, uses = np.zeros((2, len(tree.odds)), np.float32)
+    for words in masked:
+        words = words[words[:, 0] == 0]
+        hidden = network.hidden(words[:, 2:])
+        for _ in range(3):
+            tree.fit(words[:, 1], hidden, size, uses)
+    met = np.flatnonzero(uses)
+    return met, uses[met], tree.vectors[met]
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", key: str = "doc_id") -> tuple[Classes, Network]:
-    """Count all words, give the frequent ones a class, and train the network on words from all texts.
+    """Count all words, give the frequent ones a class or a leaf, and train the network on words from all texts.
 
     ``key`` tells texts apart, so that copies of one text do not all give the same words.
     """
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(key, text).alias("key"))
     counts = store(texts.select("text").mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(SIDE * SIDE - 1).collect()]
-    words = np.array(top, np.int64).view(np.uint64)
-    order = np.argsort(words)
-    classes = Classes(words[order], order + 1, max(distinct - len(top), 1))
+    top = counts.orderBy(F.desc("n"), "word").limit(SIDE * SIDE - 1).toArrow()
+    often = counts.where(F.col("n") >= LEAF_COUNT).toArrow()
+    words, n = (np.asarray(often[c]) for c in ("word", "n"))
+    leaves = np.flatnonzero(~np.isin(words, np.asarray(top["word"])))
+    leaves = leaves[np.lexsort((words[leaves], -n[leaves]))]
+    told = np.concatenate([np.asarray(top["word"]), words[leaves]]).astype(np.int64).view(np.uint64)
+    ids = np.concatenate([np.arange(len(top)) + 1, np.arange(len(leaves)) + OUTSIDE + 1])
+    order = np.argsort(told)
+    classes = Classes(told[order], ids[order], max(distinct - len(told), 1))
     share = min(1.0, TRAINING_WORDS / max(total, 1))
-    rows = texts.mapInArrow(_training_words(classes, share), "words binary").where(F.octet_length("words") > 0).toArrow()
-    sample = np.frombuffer(b"".join(rows["words"].to_pylist()), np.int16).reshape(-1, 1 + len(REACH)).astype(np.int64)
-    return classes, Network().fit(sample[:, 0], sample[:, 1:])
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _masked(batches, classes, share):
+            yield pa.RecordBatch.from_arrays([pa.array([words.tobytes()])], names=["words"])
+
+    rows = texts.mapInArrow(sample, "words binary").toArrow()
+    first = np.frombuffer(b"".join(rows["words"].to_pylist()), np.int32).reshape(-1, 2 + len(REACH)).astype(np.int64)
+    network = Network().fit(first[:, 0], first[:, 2:])
+    if share < 1:
+        ids, vectors = _trained(texts, classes, network, max(share, MASKED), _train_network)
+        vectors, at = vectors[np.argsort(ids)], 0
+        for name, w in network.weights.items():
+            network.weights[name] = vectors[at : at + w.size // HIDDEN].reshape(w.shape).copy()
+            at += w.size // HIDDEN
+    if len(leaves):
+        rest = total - np.asarray(top["n"]).sum() - n[leaves].sum()
+        network.tree = Tree(np.concatenate([[rest + 1], n[leaves]]))
+        met, vectors = _trained(texts, classes, network, max(share, MASKED), _train_tree)
+        network.tree.vectors[met] = vectors
+    return classes, network
 
 
 def score_texts(docs: DataFrame, classes: Classes, network: Network, text: str = "text") -> DataFrame:
@@ -163,8 +304,8 @@ def score_texts(docs: DataFrame, classes: Classes, network: Network, text: str =
     def score(column: pa.Array) -> list:
         classes, network = model.value
         texts = Texts(column)
-        own, around, rows, _ = classes.around(texts)
-        each = network.log_probability(own, around) - np.log(classes.sharing) * (own == 0)
+        own, leaf, around, rows = classes.around(texts)
+        each = network.log_probability(own, around, leaf) - np.log(classes.sharing) * ((own == 0) & (leaf == 0))
         n = np.bincount(rows, minlength=len(texts))
         total = np.bincount(rows, each, len(texts)).astype(float)
         return [n, total, pa.array(total / np.maximum(n, 1), mask=n == 0)]

@@ -49,5 +49,20 @@ def test_training_words_are_drawn_evenly(spark, monkeypatch):
     assert len(drawn) >= 300 and drawn.max() < 1.3 * 20_000 / total * 5500
 
 
+def test_words_beyond_the_grid_are_told_apart_by_context(spark, monkeypatch):
+    monkeypatch.setattr(P, "TRAINING_WORDS", 60_000)
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(1100)}" for _ in range(60)) for _ in range(1100)]
+    for i in range(40):
+        texts += [f"left{i % 2} rare{i} right{i % 2}"] * 30
+    rng.shuffle(texts)
+    classes, network = P.fit_language_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2))
+    assert np.isclose(np.exp(network.tree.log_probability(np.arange(len(network.tree.odds)), np.ones((len(network.tree.odds), P.HIDDEN)))).sum(), 1, atol=1e-3)
+    tests = [(2 * i + k, f"left{k} rare{i} right{k}") for i in range(40) for k in (0, 1)]
+    by = {r.doc_id: r.log_likelihood for r in P.score_texts(spark.createDataFrame(tests, "doc_id long, text string"), classes, network).collect()}
+    gain = [by[4 * i] + by[4 * i + 3] - by[4 * i + 1] - by[4 * i + 2] for i in range(20)]
+    assert min(gain) > 0.001, gain
+
+
 def test_empty_table(spark):
     assert P.likelihood_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
