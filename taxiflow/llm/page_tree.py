@@ -10,6 +10,7 @@ import numpy as np
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>/]++|/(?!>))*+/>"
     r"|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?][^>]*+>",

@@ -1,6 +1,7 @@
 """Main text of hand-made pages; all page texts are made up for the test."""
 
 from taxiflow.llm import main_text as M
+from taxiflow.llm.page_tree import parse
 
 LONG = "The river rose again, as it had every spring, and the mill stood in water up to its second step. Nobody in the valley was surprised."
 NEWS = f"""<!DOCTYPE html><html><head><title>Skip me</title><style>p {{}}</style></head><body>
@@ -38,3 +39,8 @@ def test_no_kept_element_below_a_dropped_one():
     kept = M.keep([0, 0, 1, 2, 1], M.np.array([0.0, -5.0, 3.0, 1.0, -1.0]))
     assert kept == [True, False, False, False, False]
     assert M.keep([0, 0, 1, 2, 1], M.np.array([0.0, -5.0, 3.0, 4.0, -1.0])) == [True, True, True, True, False]
+
+
+def test_text_after_a_self_closed_icon_stays():
+    page = '<p>One <svg class="icon" href="/a/b"/>two</p><p>three <svg><path d="M0"/><text>drawn</text></svg>four</p>'
+    assert "".join(text for _, text in parse(page)[1]) == "One twothree four"
