@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxiflow.llm import contamination, main_text, pseudo_likelihood, repeated_bytes, repeated_lines, shingle_join, subwords, toxicity, vector_duplicates
+from taxiflow.llm import (
+    contamination,
+    host_rules,
+    main_text,
+    pseudo_likelihood,
+    repeated_bytes,
+    repeated_lines,
+    shingle_join,
+    subwords,
+    toxicity,
+    vector_duplicates,
+    whitening,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +69,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well the words of every document are predicted from their neighbours."""
     return pseudo_likelihood.likelihood_report(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of every vector."""
+    return whitening.whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of every document, and whether it and its host pass the quality rules."""
+    return host_rules.host_quality(table(spark, folder, "documents"))
