@@ -144,6 +144,25 @@ def period_filter(trips: DataFrame, start: str, end: str, time_col: str = DROPOF
     return trips.where((F.col(time_col) >= F.lit(start).cast("timestamp")) & (F.col(time_col) < F.lit(end).cast("timestamp")))
 
 
+def fare_trend_line(trips: DataFrame, first_day: str, tenant: str = TENANT, time_col: str = PICKUP) -> DataFrame:
+    """Least squares of ``fare_amount`` on the day, with one slope per tenant and a level per weekday.
+
+    ``day`` counts from ``first_day``. Sums per tenant and weekday are enough for the fit, so trips
+    are added up where they are read. Without a weekday that has trips on two dates, slope and levels are NULL.
+    """
+    day = F.datediff(F.to_date(time_col), F.to_date(F.lit(first_day)))
+    rows = trips.select(tenant, (F.weekday(time_col) + 1).alias("weekday"), day.cast("double").alias("d"), F.col("fare_amount").alias("f"))
+    sums = rows.groupBy(tenant, "weekday").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("d").alias("mean_d"), F.avg("f").alias("mean_f"),
+        F.covar_pop("d", "f").alias("joint"), F.var_pop("d").alias("spread"), (F.max("d") > F.min("d")).alias("moves"),
+    )
+    every = Window.partitionBy(tenant)
+    slope = F.when(F.max("moves").over(every), F.sum(F.col("trips") * F.col("joint")).over(every) / F.sum(F.col("trips") * F.col("spread")).over(every))
+    return sums.withColumn("slope_per_day", slope).select(
+        tenant, "weekday", "trips", (F.col("mean_f") - F.col("slope_per_day") * F.col("mean_d")).alias("weekday_fare"), "slope_per_day"
+    )
+
+
 def daily_summary(trips: DataFrame, tenant: str = TENANT, time_col: str = PICKUP) -> DataFrame:
     """One row per tenant and pickup day: trips, plain means, and the commonest hour, payment type and distance range.
 

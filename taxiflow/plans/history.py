@@ -15,6 +15,8 @@ from taxiflow.operators import history as H
 from taxiflow.operators.keyed import latest_per_key
 from taxiflow.operators.windows import window_means
 from taxiflow.plans.common import enriched
+from taxiflow.session import new_run_dir
+from taxiflow.sources import trip_store
 
 STORED_KEY = ["tenant_id", *TRIP_KEY]
 STORED_COLUMNS = ["tenant_id", *ENRICHED_COLUMNS]
@@ -95,12 +97,18 @@ def traffic_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_trips(spark: SparkSession, folder: str, start: str = "2031-02-01 00:00:00", end: str = "2031-02-15 00:00:00") -> DataFrame:
-    """Stored trips with dropoff in ``[start, end)``.
+    """Stored trips with dropoff in ``[start, end)``, from a store partitioned by dropoff date.
 
-    The key holds the dropoff time, so the period filter is applied before the latest-row
-    aggregation and shrinks its shuffle.
+    The store is filled from the message history first; the load then opens only the days of the period.
     """
-    return latest_trips(H.period_filter(enriched(spark, folder), start, end)).select(*STORED_COLUMNS)
+    store = f"{new_run_dir(spark, 'history')}/trips"
+    trip_store.append_versions(enriched(spark, folder), store)
+    return latest_trips(trip_store.read_period(spark, store, start, end)).select(*STORED_COLUMNS)
+
+
+def fare_trend_line(spark: SparkSession, folder: str, start: str = "2031-01-01 00:00:00", end: str = "2031-03-01 00:00:00") -> DataFrame:
+    """Each tenant's fitted change of fares per day, beside the level of each weekday."""
+    return H.fare_trend_line(H.period_filter(stored_trips(spark, folder, "fare_amount"), start, end, H.PICKUP), start)
 
 
 def table_window_averages(spark: SparkSession, folder: str) -> DataFrame:

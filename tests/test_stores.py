@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 
 import pytest
 from conftest import envelopes, trip
@@ -11,6 +12,7 @@ from taxiflow.operators import recovery
 from taxiflow.operators.history import daily_summary
 from taxiflow.operators.trips import decode_messages, enriched_trips, rejected_trips
 from taxiflow.plans import history, messages, stores
+from taxiflow.sources import trip_store
 
 GOOD = trip("2031-01-01T08:00:00.000", "2031-01-01T08:10:00.000", 2.0, 10.0, passenger_count=1, store_and_fwd_flag="N")
 TEXT = json.dumps(GOOD)
@@ -67,3 +69,32 @@ def test_two_runs_give_the_report_of_one(spark, tables):
     assert twice.keys() == once.keys() and len(once) > 0
     for day, row in once.items():
         assert tuple(twice[day])[2:] == pytest.approx(tuple(row)[2:])
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_period_opens_only_its_days(spark, tmp_path):
+    days = [trip(f"2031-01-{d:02d}T08:00:00.000", f"2031-01-{d:02d}T08:10:00.000", 2.0, 10.0) for d in range(1, 29)]
+    store = str(tmp_path / "trips")
+    trip_store.append_versions(enriched_trips(envelopes(spark, days)), store)
+    period = trip_store.read_period(spark, store, "2031-01-05 08:10:00", "2031-01-08 08:10:00")
+    assert sorted(r.tpep_dropoff_datetime.day for r in period.collect()) == [5, 6, 7]
+    assert len(period.inputFiles()) == 28 and "PartitionFilters: [isnotnull(stored_date" in plan_of(period)
+    assert trip_store.touched_days(spark, store, -1) == [date(2031, 1, d) for d in range(1, 29)] and trip_store.touched_days(spark, store, 0) == []
+
+
+def test_only_days_with_changed_trips_are_summarised_again(spark, tmp_path):
+    store, report = str(tmp_path / "trips"), str(tmp_path / "report")
+
+    def run(fares, start):
+        made = [trip(f"2031-01-{d:02d}T08:00:00.000", f"2031-01-{d:02d}T08:10:00.000", 2.0, fare) for d, fare in fares]
+        rows = stores.refresh_summary(spark, enriched_trips(envelopes(spark, made, start=start)), store, report).collect()
+        return {r.pickup_date.day: r.avg_fare_amount for r in rows}, spark.read.parquet(report).count()
+
+    assert run([(1, 10.0), (2, 20.0)], "2031-02-01T00:00:00") == ({1: 10.0, 2: 20.0}, 2)
+    # Day 1 is sent again unchanged, day 2 with a new fare, day 3 is new.
+    assert run([(1, 10.0), (2, 25.0), (3, 30.0)], "2031-02-02T00:00:00") == ({1: 10.0, 2: 25.0, 3: 30.0}, 4)
+    # A late copy of an older fare changes nothing.
+    assert run([(2, 20.0)], "2031-02-01T12:00:00") == ({1: 10.0, 2: 25.0, 3: 30.0}, 4)
