@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxiflow.operators import services
-from taxiflow.plans.common import read_table, reference_sql
+from taxiflow.operators import gateway, services
+from taxiflow.plans.common import enriched, read_table, stored
+from taxiflow.session import new_run_dir
 
 
 def _entitled(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,12 +23,9 @@ def service_usage(spark: SparkSession, folder: str) -> DataFrame:
     return services.usage(_entitled(spark, folder))
 
 
-def service_gateway(spark: SparkSession, folder: str, service: str = "fare_report") -> DataFrame:
-    """Entitled tenants' trips handed to the fare-report service; its results published per tenant."""
-    from taxiflow.operators import gateway
-    from taxiflow.plans.common import enriched, stored_run
-
-    entitled = gateway.entitled_trips(enriched(spark, folder), read_table(spark, folder, "subscriptions"), service)
-    results = gateway.call_service(entitled, gateway.fare_report, gateway.FARE_REPORT_SCHEMA, gateway.FARE_REPORT_COLUMNS)
-    published = gateway.publish_results(gateway.day_totals(results), service)
-    return stored_run(spark, published, "gateway", ("topic",))
+def service_gateway(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips handed to the analytics services by admitted call; their results published per tenant."""
+    run = new_run_dir(spark, "gateway")
+    admitted = _entitled(spark, folder).where("entitled")
+    handed = stored(spark, gateway.hand_over(enriched(spark, folder), admitted), f"{run}/handed", ("service",))
+    return stored(spark, gateway.serve(handed), f"{run}/results", ("topic",))

@@ -15,8 +15,8 @@ from taxiflow.functions.trip_schema import ENVELOPE_COLUMNS, TRIP_COLUMNS
 from taxiflow.plans.common import table_path
 from taxiflow.session import new_run_dir, use_utc
 from taxiflow.sources.messages import stream_messages
+from taxiflow.streaming import estimates, incidents, sinks
 from taxiflow.streaming import pipeline as P
-from taxiflow.streaming import sinks
 
 ARCHIVE_COLUMNS = [*ENVELOPE_COLUMNS, "corrupt", *TRIP_COLUMNS, "dropoff_date"]
 EXPECTED_PERIOD = ("2031-01-01 00:00:00", "2031-03-01 00:00:00")
@@ -185,3 +185,26 @@ def alert_triggered_analysis(spark: SparkSession, folder: str) -> DataFrame:
     query = alerts.start_alert_analysis(stream, paths, lambda: P.read_trip_table(spark, paths.sink("trips")))
     sinks.run_all([query])
     return alerts.read_alert_analysis(spark, paths)
+
+
+def live_trip_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Driving time and fare of each trip under way, from the tenant's last 20 minutes as known at its pickup."""
+    paths = _paths(spark, "estimates")
+    sinks.run_all([estimates.start_estimates(message_stream(spark, folder), paths)])
+    return estimates.read_estimates(spark, paths)
+
+
+def _error_watch(spark: SparkSession, folder: str) -> P.AppPaths:
+    paths = _paths(spark, "error-watch")
+    sinks.run_all([incidents.start_error_watch(message_stream(spark, folder), paths)])
+    return paths
+
+
+def error_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenant hours in which more than 5% of messages fail validation; each alert is an event as its hour settles."""
+    return incidents.read_alerts(spark, _error_watch(spark, folder))
+
+
+def error_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of alert hours, one incident each, opened and closed by an event."""
+    return incidents.read_incidents(spark, _error_watch(spark, folder))

@@ -1,7 +1,8 @@
 """Pipeline health measured on the running stream.
 
 Each message is stamped on arrival (``arrived_at``, the start of its micro-batch) and,
-when delivered, on completion (the wall clock once the batch's trips are written). The
+when delivered, on completion (``completed_at``, the wall clock when the decoded trips go to
+the sink); both stamps are stored with the trip. The
 per-batch counts go to a metrics table, one folder per batch id, so a batch replayed
 after a failure overwrites its own row set and is never counted twice; the same counts
 are attached to the running query with ``DataFrame.observe`` for live monitoring.
@@ -19,7 +20,7 @@ from taxiflow.operators import metrics
 from taxiflow.operators.trips import decode_messages, with_validity
 from taxiflow.functions.enrich import enrich
 from taxiflow.streaming import sinks
-from taxiflow.streaming.pipeline import AppPaths, store_rows
+from taxiflow.streaming.pipeline import STORE_ORDER, STORED_COLUMNS, AppPaths
 
 BATCH_COUNTS = [
     "received_events",
@@ -56,9 +57,10 @@ def _batch_writer(paths: AppPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            delivered = batch.where(F.col("delivered"))
-            store_rows(delivered).write.mode("overwrite").parquet(f"{paths.sink('delivered')}/batch_id={batch_id}")
+            batch.count()  # decodes the batch; what is left is handing it over
             done = F.timestamp_micros(F.lit(time.time_ns() // 1000))
+            delivered = batch.where(F.col("delivered")).select(*STORED_COLUMNS, *STORE_ORDER, "arrived_at", done.alias("completed_at"))
+            delivered.write.mode("overwrite").parquet(f"{paths.sink('delivered')}/batch_id={batch_id}")
             per_tenant = batch.groupBy("tenant_id").agg(
                 F.count(F.lit(1)).alias("received_events"),
                 F.count_if("valid").alias("input_events"),

@@ -12,7 +12,7 @@ JOBS = [
     messages.rejected_trip_messages, messages.enrich_trip_messages, messages.negative_duration_trips,
     streams.dead_letter_records, messages.routed_trips, messages.trip_ingest_records,
     quality.dedupe_trips, quality.trip_key_conflicts, quality.duplicate_messages, quality.message_field_profile,
-    quality.hourly_stream_metrics, quality.error_rate_alerts, quality.arrival_lag_quantiles, quality.approx_distinct_trips,
+    quality.hourly_stream_metrics, streams.error_rate_alerts, quality.arrival_lag_quantiles, quality.approx_distinct_trips,
     history.hourly_peaks_valleys, history.average_distance, history.daily_average_fare, history.monthly_average_fare,
     history.seasonal_average_fare, history.fare_trend, history.average_tip, history.payment_preferences,
     history.distance_distribution, history.tip_distribution, history.pace_curve, history.traffic_by_location,

@@ -105,3 +105,27 @@ def test_gateway_hands_over_only_covered_trips(spark):
     assert [(r["tenant_id"], r["sum(trips)"], r["sum(fare_total)"]) for r in got] == [("t1", 2, 15.0)]
     published = gateway.publish_results(results, "fare_report").collect()
     assert {r.topic for r in published} == {"t1.results.fare_report"}
+
+
+def test_each_call_takes_the_next_trips_within_its_cap(spark, tables):
+    from taxiflow.operators import gateway, services
+    from taxiflow.plans.common import enriched, read_table
+
+    calls = services.entitlement(read_table(spark, tables, "service_calls"), read_table(spark, tables, "subscriptions"))
+    trips = enriched(spark, tables)
+    handed = gateway.hand_over(trips, calls.where("entitled")).persist()
+    by_tenant = {}
+    for t in sorted(trips.select("tenant_id", "timestamp", "partition", "offset").collect()):
+        by_tenant.setdefault(t.tenant_id, []).append(tuple(t)[1:])
+    want, taken = {}, {}
+    for c in sorted(calls.where("entitled").collect(), key=lambda c: (c.requested_at, c.call_id)):
+        start = taken.get((c.tenant_id, c.service), 0)
+        taken[c.tenant_id, c.service] = start + c.n_rows
+        want[c.call_id] = by_tenant.get(c.tenant_id, [])[start : start + c.n_rows]
+    got = {}
+    for r in handed.select("call_id", "timestamp", "partition", "offset").collect():
+        got.setdefault(r.call_id, []).append(tuple(r)[1:])
+    assert {k: sorted(v) for k, v in got.items()} == {k: v for k, v in want.items() if v} and got
+    served = gateway.serve(handed)
+    topics = {r.topic.rsplit(".", 1)[1] for r in served.select("topic").distinct().collect()}
+    assert topics == {r.service for r in handed.select("service").distinct().collect()} & set(gateway.SERVICES)
