@@ -89,32 +89,53 @@ class Tree:
             side, above = np.repeat([0, 1], len(fork)), np.concatenate([fork, fork])
 
     def _forks(self, leaf: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Level by level: the words that meet a fork, the fork, their hidden layer, their turn and its log-odds."""
+        """Level by level: the words that meet a fork, the fork, their hidden layer, their turn and its log-odds.
+
+        The leaves come in order; so do the forks of a level then.
+        """
         some, fork = np.arange(len(leaf)), np.full(len(leaf), self.below[0, 0])
-        while len(some := some[fork > 0]):
-            fork = fork[fork > 0]
-            turn, seen = leaf[some] >= fork, hidden[some]
-            yield some, fork, seen, turn, np.einsum("ij,ij->i", seen, self.vectors[fork]) + self.odds[fork]
-            fork = self.below[turn.astype(np.int8), fork]
+        while True:
+            if not (open_ := fork > 0).all():
+                some, fork, leaf, hidden = some[open_], fork[open_], leaf[open_], hidden[open_]
+            if not len(some):
+                return
+            turn = leaf >= fork
+            yield some, fork, hidden, turn, np.einsum("ij,ij->i", hidden, self.vectors[fork]) + self.odds[fork]
+            fork = self.below[turn.view(np.int8), fork]
 
     def log_probability(self, leaf: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(leaf))
-        for some, _, _, turn, odds in self._forks(leaf, hidden):
-            out[some] -= np.logaddexp(0, np.where(turn, -odds, odds))
-        return out
+        order, out = np.argsort(leaf), np.zeros(len(leaf))
+        for some, _, _, turn, odds in self._forks(leaf[order], hidden[order]):
+            out[some] -= np.log(1 + np.exp(np.minimum(np.where(turn, -odds, odds), 80)))
+        back = np.empty_like(out)
+        back[order] = out
+        return back
 
     def fit(self, leaf: np.ndarray, hidden: np.ndarray, size: np.ndarray, uses: np.ndarray, batch: int = 4096, rate: float = 0.1) -> None:
         """One pass; ``size`` holds the squared slopes so far and ``uses`` how often each fork was met."""
         for at in range(0, len(leaf), batch):
-            for _, fork, seen, turn, odds in self._forks(leaf[at : at + batch], hidden[at : at + batch]):
-                order = np.argsort(fork)
-                known, first, n = np.unique(fork[order], return_index=True, return_counts=True)
-                slope = np.add.reduceat((seen * (1 / (1 + np.exp(-odds)) - turn)[:, None])[order], first)
+            order = at + np.argsort(leaf[at : at + batch])
+            for _, fork, seen, turn, odds in self._forks(leaf[order], hidden[order]):
+                known, slope, n = _added(fork, seen * (1 / (1 + np.exp(-odds)) - turn)[:, None])
                 size[known] += (slope**2).mean(1)
                 uses[known] += n
                 self.vectors[known] -= rate * slope / np.sqrt(1 + size[known])[:, None]
 
 
+def _added(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ones of the sorted ``keys``, the sums of their rows and the numbers of them."""
+    first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+    return keys[first], np.add.reduceat(rows, first), np.diff(first, append=len(keys))
+
+
+def _slopes(like: np.ndarray, place: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The rows added up by place, in an array like a weight."""
+    order, out = np.argsort(place), np.zeros_like(like)
+    known, total, _ = _added(place[order], rows[order])
+    out[known] = total
+    return out
+
+
 class Network:
     """One hidden layer over the classes around a word; two normalised outputs, row and column."""
 
@@ -138,12 +159,12 @@ class Network:
 
     def log_probability(self, own: np.ndarray, around: np.ndarray, leaf: np.ndarray | None = None) -> np.ndarray:
         """Of each class, and of the leaf in class 0 if given, by the classes around it."""
-        out = np.empty(len(own))
+        out, w = np.empty(len(own)), self.weights
         for at in range(0, len(own), 8192):
             row, column = np.divmod(own[at : at + 8192], SIDE)
-            hidden, p, q = self._forward(around[at : at + 8192], row)
-            some = np.arange(len(row))
-            out[at : at + 8192] = np.log(p[some, row] + 1e-12) + np.log(q[some, column] + 1e-12)
+            hidden = self.hidden(around[at : at + 8192])
+            rows, columns = hidden @ w["row"] + w["row0"], hidden @ w["column"] + w["column0"][row]
+            out[at : at + 8192] = _log_share(rows, row) + _log_share(columns, column)
             if leaf is not None:
                 shared = np.flatnonzero(own[at : at + 8192] == 0)
                 out[at + shared] += self.tree.log_probability(leaf[at + shared], hidden[shared])
@@ -162,10 +183,8 @@ class Network:
                 q[np.arange(len(some)), column] -= 1
                 p, q = p / len(some), q / len(some)
                 back = (p @ w["row"].T + q @ w["column"].T) * (1 - hidden**2)
-                slopes = {"hidden": back.sum(0), "row": hidden.T @ p, "row0": p.sum(0), "column": hidden.T @ q, "column0": np.zeros_like(w["column0"]), "inputs": np.zeros_like(w["inputs"])}
-                np.add.at(slopes["column0"], row, q)
-                for k in range(len(REACH)):
-                    np.add.at(slopes["inputs"][k], around[some, k], back)
+                inputs = np.stack([_slopes(w["inputs"][k], around[some, k], back) for k in range(len(REACH))])
+                slopes = {"hidden": back.sum(0), "row": hidden.T @ p, "row0": p.sum(0), "column": hidden.T @ q, "column0": _slopes(w["column0"], row, q), "inputs": inputs}
                 for name, slope in slopes.items():
                     mean[name] += 0.1 * (slope - mean[name])
                     size[name] += 0.01 * (slope**2 - size[name])
@@ -173,6 +192,12 @@ class Network:
         return self
 
 
+def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the softmax at one column of each row."""
+    x = x - x.max(1, keepdims=True)
+    return x[np.arange(len(x)), chosen] - np.log(np.exp(x).sum(1))
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(x - x.max(1, keepdims=True))
     return x / x.sum(1, keepdims=True)
@@ -221,40 +246,38 @@ def _mean(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_vectors(known, count, (total / count[:, None]).astype(np.float32))])
 
 
-def _trained(texts: DataFrame, classes: Classes, network: Network, share: float, train) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors that ``train`` makes of the masked words of each task, averaged over the tasks."""
+def _trained(texts: DataFrame, classes: Classes, network: Network, share: float, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, in order, and vectors that ``_train`` makes of the masked words of each task, averaged over the tasks."""
     model = texts.sparkSession.sparkContext.broadcast((classes, network))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, network = model.value
-        ids, uses, vectors = train(copy.deepcopy(network), _masked(batches, classes, share))
+        ids, uses, vectors = _train(copy.deepcopy(network), _masked(batches, classes, share), whole)
         for at in range(0, len(ids), 10_000):
             yield _vectors(ids[at : at + 10_000], uses[at : at + 10_000], vectors[at : at + 10_000])
 
     schema = "id long, uses double, vector binary"
     found = texts.mapInArrow(run, schema).groupBy(F.floor(F.col("id") / 256)).applyInArrow(_mean, schema).toArrow()
-    return np.asarray(found["id"]), np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, HIDDEN)
+    ids, vectors = np.asarray(found["id"]), np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, HIDDEN)
+    order = np.argsort(ids)
+    return ids[order], vectors[order]
 
 
-def _train_network(network: Network, masked: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n = 0
-    for words in masked:
-        network.fit(words[:, 0], words[:, 2:], rounds=1, batch=4096, rate=0.002)
-        n += len(words)
-    rows = np.concatenate([w.reshape(-1, HIDDEN) for w in network.weights.values()])
-    return np.arange(len(rows) if n else 0), np.full(len(rows) if n else 0, n), rows
-
-
-def _train_tree(network: Network, masked: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    tree = network.tree
+def _train(network: Network, masked: Iterator[np.ndarray], whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Train the tree on a task's masked words, and the network first if ``whole``; its rows come before the tree's."""
+    tree, n = network.tree, 0
     size, uses = np.zeros((2, len(tree.odds)), np.float32)
     for words in masked:
+        if whole:
+            network.fit(words[:, 0], words[:, 2:], rounds=1, batch=4096, rate=0.002)
+        n += len(words)
         words = words[words[:, 0] == 0]
         hidden = network.hidden(words[:, 2:])
         for _ in range(3):
             tree.fit(words[:, 1], hidden, size, uses)
-    met = np.flatnonzero(uses)
-    return met, uses[met], tree.vectors[met]
+    rows = np.concatenate([w.reshape(-1, HIDDEN) for w in network.weights.values()])
+    met, sent = np.flatnonzero(uses), len(rows) if whole and n else 0
+    return np.concatenate([np.arange(sent), len(rows) + met]), np.concatenate([np.full(sent, n), uses[met]]), np.concatenate([rows[:sent], tree.vectors[met]])
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", key: str = "doc_id") -> tuple[Classes, Network]:
@@ -283,17 +306,16 @@ def fit_language_model(docs: DataFrame, text: str = "text", key: str = "doc_id")
     rows = texts.mapInArrow(sample, "words binary").toArrow()
     first = np.frombuffer(b"".join(rows["words"].to_pylist()), np.int32).reshape(-1, 2 + len(REACH)).astype(np.int64)
     network = Network().fit(first[:, 0], first[:, 2:])
-    if share < 1:
-        ids, vectors = _trained(texts, classes, network, max(share, MASKED), _train_network)
-        vectors, at = vectors[np.argsort(ids)], 0
+    rest = total - np.asarray(top["n"]).sum() - n[leaves].sum()
+    network.tree = Tree(np.concatenate([[rest + 1], n[leaves]]))
+    if share < 1 or len(leaves):
+        ids, vectors = _trained(texts, classes, network, max(share, MASKED), share < 1)
+        at = 0
         for name, w in network.weights.items():
-            network.weights[name] = vectors[at : at + w.size // HIDDEN].reshape(w.shape).copy()
-            at += w.size // HIDDEN
-    if len(leaves):
-        rest = total - np.asarray(top["n"]).sum() - n[leaves].sum()
-        network.tree = Tree(np.concatenate([[rest + 1], n[leaves]]))
-        met, vectors = _trained(texts, classes, network, max(share, MASKED), _train_tree)
-        network.tree.vectors[met] = vectors
+            place = np.searchsorted(ids, np.arange(at, at := at + w.size // HIDDEN))
+            if share < 1:
+                network.weights[name] = vectors[place].reshape(w.shape).copy()
+        network.tree.vectors[ids[ids >= at] - at] = vectors[ids >= at]
     return classes, network
 
 
