@@ -2,14 +2,16 @@
 
 Each half of the vectors has its own codebook; the pairs of codes form a grid of cells. A vector
 is filed in one cell and looks for partners in its nearest cells, which a traversal of the two
-sorted code lists yields in order of distance. How many cells it visits is set on a sample, by
-the recall against all pairs there. Every pair found is verified by its cosine in double precision.
+sorted code lists yields in order of distance. How many cells it visits is set on a sample: by the
+recall against all pairs there, and against neighbours made for it at the least cosine that counts,
+as a sample of a large table holds few near pairs. Every pair found is verified by its cosine in
+double precision. Vectors of different lengths have an index each, built one after the other.
 
 Equal vectors are filed once with their number. A cell with many vectors is compared in blocks,
 so no task holds more than ``2 * BLOCK`` of them.
 
 Defined results: vectors that are null, all zero, or hold null or non-finite values link with
-nothing, as do those whose length is not the usual one; rows that repeat an id are one vector.
+nothing; rows that repeat an id are one vector.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SIMILAR = 0.95
 #: Vectors that codebooks and the number of visited cells are fitted on, at most; about 16 MB.
 SAMPLE = 8_000
 TARGET_RECALL = 0.999
+#: The same for made neighbours, which are all as far away as a neighbour can be.
+FARTHEST_RECALL = 0.99
 PER_CELL = 128
 BLOCK = 2048
 
@@ -72,16 +76,23 @@ class MultiIndex:
         half = x.shape[1] // 2
         a, b = _distances(x[:, :half], self.first), _distances(x[:, half:], self.second)
         order_a, order_b = a.argsort(1), b.argsort(1)
-        i, j = np.array([(i, j) for i in range(a.shape[1]) for j in range(b.shape[1]) if (i + 1) * (j + 1) <= visits]).T
+        i, j = np.array([(i, j) for i in range(min(a.shape[1], visits)) for j in range(min(b.shape[1], visits // (i + 1)))]).T
         rows = np.arange(len(x))[:, None]
         total = a[rows, order_a[:, i]] + b[rows, order_b[:, j]]
         near = total.argsort(1, kind="stable")[:, :visits]
         return order_a[rows, i[near]] * len(self.second) + order_b[rows, j[near]]
 
 
+def made_neighbours(x: np.ndarray) -> np.ndarray:
+    """For each unit vector one at the cosine ``SIMILAR``, in a random direction."""
+    away = np.random.default_rng(11).normal(size=x.shape)
+    away -= (away * x).sum(1, keepdims=True) * x
+    return SIMILAR * x + (1 - SIMILAR**2) ** 0.5 * away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+
+
 def fit_index(sample: np.ndarray, total: int) -> MultiIndex:
-    """Codebooks for ``total`` vectors, and the visits that reach the target recall on the sample."""
-    size = int(min(max(round((total / PER_CELL) ** 0.5), 2), 256, len(sample)))
+    """Codebooks for ``total`` vectors, and the visits that reach the target recalls on the sample."""
+    size = int(min(max(round((total / PER_CELL) ** 0.5), 2), max(len(sample) // 4, 2), len(sample)))
     half = sample.shape[1] // 2
     index = MultiIndex(codebook(sample[:, :half], size), codebook(sample[:, half:], size))
     pairs = [np.empty((0, 2), np.int64)]
@@ -89,11 +100,14 @@ def fit_index(sample: np.ndarray, total: int) -> MultiIndex:
         i, j = np.nonzero(sample[at : at + 1024] @ sample.T >= SIMILAR)
         pairs.append(np.stack([i + at, j], 1)[i + at < j])
     i, j = np.concatenate(pairs).T
+    made = made_neighbours(sample[:2000])
     visits = min(8, size * size)
     while visits < size * size:
-        cells = index.cells(sample, visits)
+        cells, others = index.cells(sample, visits), index.cells(made, visits)
+        own = cells[: len(made)]
         found = (cells[i] == cells[j, :1]).any(1) | (cells[j] == cells[i, :1]).any(1)
-        if not len(i) or found.mean() >= TARGET_RECALL:
+        far = (own == others[:, :1]).any(1) | (others == own[:, :1]).any(1)
+        if (not len(i) or found.mean() >= TARGET_RECALL) and far.mean() >= FARTHEST_RECALL:
             break
         visits = min(2 * visits, size * size)
     return MultiIndex(index.first, index.second, visits)
@@ -113,18 +127,14 @@ def local_roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, width)
-
-
-def _compare(width: int):
+def _compare(width: int, kind: str):
     """Links between the vectors that look into a block of a cell and those filed there."""
 
     def run(table: pa.Table) -> pa.Table:
         filed = np.asarray(table["filed"])
         ids, copies = np.asarray(table["vec_id"]), np.asarray(table["copies"])
-        vectors = _matrix(table["vector"], width)
-        cells = np.stack([np.frombuffer(x, np.int64) for x in table["cells"].to_pylist()])
+        vectors = unit(np.frombuffer(b"".join(table["vector"].to_pylist()), kind).reshape(-1, width))
+        cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.int32).reshape(len(ids), -1)
         q, p = np.flatnonzero(~filed), np.flatnonzero(filed)
         links = np.zeros(len(ids), np.int64)
         pairs = []
@@ -146,30 +156,21 @@ def _compare(width: int):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vectors``."""
-    spark = vectors.sparkSession
-    every = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
-    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = every.where(F.col("vec_id").isNotNull() & sound).dropDuplicates(["vec_id"])
-    widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    plain = every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if widths is None:
-        return plain
-    width, total = widths["width"], widths["count"]
-    distinct = usable.where(F.size("embedding") == width).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+def _linked_vectors(usable: DataFrame, width: int, total: int, kind: str) -> DataFrame:
+    """``embedding, root, links`` of each distinct vector of one length; ``kind`` is the type its numbers fit in."""
+    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct = store(distinct, "vectors")
     part = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, 0.9 * SAMPLE / total))
     sample = np.array([r.embedding for r in distinct.where(part).orderBy("vec_id").select("embedding").collect()] or [distinct.first().embedding])
-    index = spark.sparkContext.broadcast(fit_index(unit(sample), total))
+    index = usable.sparkSession.sparkContext.broadcast(fit_index(unit(sample), total))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 some = batch.slice(at, 1024)
-                x = unit(some.column("embedding").flatten().to_numpy().reshape(-1, width))
-                cells = index.value.cells(x, index.value.visits)
-                columns = [some.column("vec_id"), some.column("copies"), pa.array([v.tobytes() for v in x]), pa.array([c.tobytes() for c in cells]), pa.array(list(cells))]
+                x = some.column("embedding").flatten().to_numpy().reshape(-1, width)
+                cells = index.value.cells(unit(x), index.value.visits)
+                columns = [some.column("vec_id"), some.column("copies"), pa.array([v.tobytes() for v in x.astype(kind)]), pa.array([c.tobytes() for c in cells.astype(np.int32)]), pa.array(list(cells))]
                 yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "copies", "vector", "cells", "visits"])
 
     filed = store(distinct.select("embedding", "vec_id", "copies").mapInArrow(file, "vec_id long, copies long, vector binary, cells binary, visits array<long>"), "filed-vectors")
@@ -187,11 +188,26 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
         return placed.select("cell", "filed_blocks", "looking_blocks", "vec_id", "copies", "vector", "cells", F.lit(is_filed).alias("filed"))
 
     met = deal(home, "filed_blocks", "looking_blocks", True).union(deal(looks, "looking_blocks", "filed_blocks", False))
-    links = store(met.groupBy("cell", "filed_blocks", "looking_blocks").applyInArrow(_compare(width), "vec_id long, links long, root long"), "vector-links")
+    links = store(met.groupBy("cell", "filed_blocks", "looking_blocks").applyInArrow(_compare(width, kind), "vec_id long, links long, root long"), "vector-links")
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     roots = components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     found = distinct.join(counts, "vec_id", "left").join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-    found = found.select("embedding", F.coalesce("root", "vec_id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return found.select("embedding", F.coalesce("root", "vec_id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+
+
+def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``vectors``."""
+    every = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    usable = every.where(F.col("vec_id").isNotNull() & sound).dropDuplicates(["vec_id"])
+    plain = every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    kind = "f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "f8"
+    found = None
+    for width, total in sorted(tuple(r) for r in usable.groupBy(F.size("embedding")).count().collect()):
+        linked = _linked_vectors(usable.where(F.size("embedding") == width), width, total, kind)
+        found = linked if found is None else found.unionByName(linked)
+    if found is None:
+        return plain
     joined = every.join(found, "embedding", "left")
     component = F.coalesce("root", "vec_id")
     return joined.select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))

@@ -35,6 +35,23 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_far_neighbours_are_found_when_the_sample_has_none(spark, monkeypatch):
+    monkeypatch.setattr(V, "SAMPLE", 600)
+    monkeypatch.setattr(V, "PER_CELL", 8)
+    x = V.unit(np.random.default_rng(4).normal(size=(12_000, 64)))
+    monkeypatch.setattr(V, "SIMILAR", 0.952)
+    near = V.made_neighbours(x[:500])
+    monkeypatch.setattr(V, "SIMILAR", 0.95)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([x, near]))], "vec_id long, embedding array<double>")
+    assert V.near_duplicate_vectors(df).where("n_links = 1").count() >= 2 * 0.97 * 500
+
+
+def test_every_length_is_compared(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30)] + [(100, [2.0]), (101, [3.0]), (102, [-1.0]), (200, [1.0, 2.0, 3.0]), (201, [2.0, 4.0, 6.1])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in V.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert [got[i] for i in (100, 101, 102, 200, 201)] == [(1, 100), (1, 100), (0, 102), (1, 200), (1, 200)]
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert sorted(tuple(r) for r in V.near_duplicate_vectors(df).collect()) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
