@@ -66,29 +66,41 @@ def decode_trip(payload: Column) -> Column:
     return F.from_json(enclosed(payload), RAW_TRIP_SCHEMA, options)
 
 
+def parsed_columns(raw: Column, payload: Column) -> list[Column]:
+    """What is costly to read from the struct of ``decode_trip``: each time, and whether a text was no text in the payload.
+
+    Both the fields and the corrupt flag need these, so the caller keeps them as columns.
+    """
+    trip = raw["trip"]
+    times = [parse_time_text(trip[name]).alias(f"_time_{name}") for name in _TIME_FIELDS]
+    texts = [(trip[name].rlike(NOT_TEXT) & ~_quoted(payload, name)).alias(f"_other_{name}") for name in _TEXT_FIELDS]
+    return times + texts
+
+
 def decoded_columns(raw: Column, payload: Column) -> list[Column]:
-    """Typed columns from the struct that ``decode_trip`` produced: corrupt, then the fields."""
+    """Typed columns from the struct that ``decode_trip`` produced and the ``parsed_columns``: corrupt, then the fields."""
     fields: list[Column] = []
     trip = raw["trip"]
     bad: list[Column] = [trip.isNull(), raw[CORRUPT_FIELD].isNotNull(), ~raw["length"].eqNullSafe(F.length(payload))]
-    for name, dtype in TRIP_FIELDS:
-        value = F.when(raw["length"].isNotNull(), trip[name])
+    whole = raw["length"].isNotNull()
+    for name, _ in TRIP_FIELDS:
+        value = trip[name]
         if name in _TIME_FIELDS:
-            parsed = parse_time_text(value)
-            bad.append(value.isNotNull() & parsed.isNull())
+            parsed = F.col(f"_time_{name}")
+            bad.append(whole & value.isNotNull() & parsed.isNull())
             value = parsed
         elif name in _DOUBLE_FIELDS:
             # Quoted "NaN" and "Infinity" read as numbers; any quoted number is of the wrong kind.
             is_nan = F.isnan(value)
             quoted = (is_nan | (F.abs(value) == float("inf"))) & _quoted(payload, name)
-            bad.append(quoted)
+            bad.append(whole & quoted)
             value = F.when(~is_nan & ~quoted, value)
         elif name in _TEXT_FIELDS:
             # Values of other kinds read as their text.
-            unquoted = value.rlike(NOT_TEXT) & ~_quoted(payload, name)
-            bad.append(unquoted)
-            value = F.when(~unquoted, value)
-        fields.append(value.alias(name))
+            other = F.col(f"_other_{name}")
+            bad.append(whole & other)
+            value = F.when(~other, value)
+        fields.append(F.when(whole, value).alias(name))
     corrupt = F.coalesce(bad[0], F.lit(False))
     for flag in bad[1:]:
         corrupt = corrupt | F.coalesce(flag, F.lit(False))

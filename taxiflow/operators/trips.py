@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxiflow.functions.decode import decode_trip, decoded_columns
+from taxiflow.functions.decode import decode_trip, decoded_columns, parsed_columns
 from taxiflow.functions.enrich import enrich
 from taxiflow.functions.trip_schema import ENVELOPE_COLUMNS, REQUIRED_FIELDS, TRIP_COLUMNS
 from taxiflow.sources.messages import tenant_of_topic, utf8_text
@@ -25,7 +25,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     expressions as cheap when it pushes a filter below a projection, so a validity filter
     on the decoded fields would otherwise be rewritten into several more ``from_json``
     calls per row; a filter on a generator's output stays above it, and every row is
-    parsed exactly once.
+    parsed exactly once. The times are parsed in a second such step, for the fields and ``corrupt`` alike.
     """
     payload = utf8_text(F.col("value"))
     staged = messages.select(
@@ -37,6 +37,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         payload.alias("payload"),
         *[c for c in keep if c != "payload"],
     ).select("*", F.inline(F.array(F.struct(decode_trip(F.col("payload")).alias("_raw")))))
+    staged = staged.select("*", F.inline(F.array(F.struct(*parsed_columns(F.col("_raw"), F.col("payload"))))))
     return staged.select(*ENVELOPE_COLUMNS, *decoded_columns(F.col("_raw"), F.col("payload")), *keep)
 
 
