@@ -154,7 +154,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without their repeated runs, those left without any text dropped; columns stay."""
-    cut = remove_repeated_lines(docs).where("removed_lines = 0 OR text RLIKE '[^ \\\\t-\\\\r]'")
+    aside = {c: f"_{c}_of_documents" for c in ("removed_lines", "repeated_runs") if c in docs.columns}
+    cut = remove_repeated_lines(docs.withColumnsRenamed(aside)).where("removed_lines = 0 OR text RLIKE '[^ \\\\t-\\\\r]'")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])

@@ -164,8 +164,11 @@ class Encoder:
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
-    """The text of ids; the space that encoding puts in front is taken off."""
-    return b"".join([vocabulary.data[i] for i in ids])[1:].decode()
+    """The text of ids; the space that encoding puts in front is taken off.
+
+    Ids cut out of a longer list may start or end inside a character, which then reads as U+FFFD.
+    """
+    return b"".join([vocabulary.data[i] for i in ids]).removeprefix(b" ").decode(errors="replace")
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:

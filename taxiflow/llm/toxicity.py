@@ -173,4 +173,5 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None =
     The model learns from the labelled texts of ``labelled``, by default of ``docs``.
     """
     model = fit_toxicity(labelled_texts(docs if labelled is None else labelled, labels))
-    return score_toxicity(docs, model, into="toxicity_score").where(F.col("toxicity_score") < REJECT_FROM).select(*docs.columns)
+    score = "_".join(["toxicity_score", *docs.columns])  # a name that no column of the documents has
+    return score_toxicity(docs, model, into=score).where(F.col(f"`{score}`") < REJECT_FROM).select(*docs.columns)

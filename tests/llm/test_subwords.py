@@ -52,3 +52,11 @@ def test_round_trip(spark, vocabulary):
     assert len(rows) == len(TEXTS) + 3
     assert all(r.decoded == r.text and r.restored is (None if r.text is None else True) for r in rows)
     assert S.encode_texts(docs.limit(0), vocabulary).count() == 0
+
+
+def test_ids_cut_out_of_a_text_can_be_read(vocabulary):
+    ids = S.Encoder(vocabulary).encode("one two \U0001f9ec three")
+    assert S.decode(ids, vocabulary) == "one two \U0001f9ec three"
+    for at in range(len(ids)):
+        front, back = S.decode(ids[:at], vocabulary), S.decode(ids[at:], vocabulary)
+        assert "one two \U0001f9ec three".startswith(front.rstrip("\ufffd")) and back.endswith("three"[-1])
