@@ -10,8 +10,11 @@ the history's length, and no pair of trips is ever built: see ``sums_before``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,24 +58,55 @@ def sums_before(order: np.ndarray, values: np.ndarray, low: np.ndarray, high: np
     return total
 
 
-def _estimate_slot(rows: pa.Table) -> pa.Table:
+def _estimate(rows: pa.Table) -> pa.Table:
+    """Estimates for the asking rows of some whole slots, which come one after the other."""
+    tenants, slots = rows["tenant_id"].combine_chunks().dictionary_encode().indices.to_numpy(), rows["slot"].to_numpy()
+    group = np.cumsum((np.diff(tenants, prepend=tenants[0]) != 0) | (np.diff(slots, prepend=slots[0]) != 0))
+    # Times within two spans of their slot, set so far apart that slots do not touch.
+    start, stop = (4 * SPAN * group + rows[c].to_numpy() - slots * SPAN for c in ("start", "stop"))
     asks = rows["asks"].to_numpy()
-    trips, known = rows.filter(pa.array(asks)), rows.filter(pa.array(~asks)).sort_by("stop")
-    start, stop = trips["start"].to_numpy(), known["stop"].to_numpy()
-    measures = np.column_stack([known[c].to_numpy() for c in ("driving_time_per_km", "fare_per_km")]).astype(float)
+    known = np.flatnonzero(~asks)
+    known = known[np.argsort(stop[known])]
+    measures = np.column_stack([rows[c].to_numpy()[known] for c in ("driving_time_per_km", "fare_per_km")]).astype(float)
     given = ~np.isnan(measures)
-    values = np.column_stack([np.ones(len(stop)), given, np.where(given, measures, 0)])
-    ranges = np.searchsorted(stop, start - SPAN), np.searchsorted(stop, start)
-    sums = sums_before(known["sent"].to_numpy(), values, *ranges, np.minimum(start, trips["sent"].to_numpy()))
+    values = np.column_stack([np.ones(len(known)), given, np.where(given, measures, 0)])
+    ranges = np.searchsorted(stop[known], start[asks] - SPAN), np.searchsorted(stop[known], start[asks])
+    sent = rows["sent"].to_numpy()
+    sums = sums_before(sent[known], values, *ranges, np.minimum(rows["start"].to_numpy(), sent)[asks])
+    trips = rows.filter(pa.array(asks)).combine_chunks()
     out = {c: trips[c] for c in ("tenant_id", "slot", "topic", "partition", "offset")}
     out["known_trips"] = pa.array(sums[:, 0].astype(np.int64))
     for i, name in enumerate(("estimated_driving_time", "estimated_fare")):
         count = sums[:, 1 + i]
-        value = trips["trip_distance"].to_numpy() * sums[:, 3 + i] / np.maximum(count, 1)
-        out[name] = pa.array(value, mask=count == 0)
+        out[name] = pa.array(trips["trip_distance"].to_numpy() * sums[:, 3 + i] / np.maximum(count, 1), mask=count == 0)
     return pa.table(out)
 
 
+def _whole_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted rows between slots; only the last slot of a batch waits for the next."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        end = (batch["tenant_id"][-1], batch["slot"][-1])
+        same = pc.and_(pc.equal(batch["tenant_id"], end[0]), pc.equal(batch["slot"], end[1])).to_numpy(zero_copy_only=False)
+        cut = int(same.argmax())
+        if held and (cut or end != last):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+        last = end
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def estimate_slots(rows: DataFrame) -> DataFrame:
-    """One estimate per asking row of the slots."""
-    return rows.groupBy(*SLOT).applyInArrow(_estimate_slot, ESTIMATES)
+    """One estimate per asking row of the slots; a task works on many small slots at once."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slots in _whole_slots(batches):
+            yield from _estimate(slots).to_batches()
+
+    return rows.repartition(*SLOT).sortWithinPartitions(*SLOT).mapInArrow(run, ESTIMATES)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 from conftest import envelopes, trip
 from pyspark.sql import functions as F
 
 from taxiflow.operators import metrics
+from taxiflow.operators.estimates import _whole_slots
 from taxiflow.operators.trips import enriched_trips
 from taxiflow.plans.quality import message_outcomes
 from taxiflow.sources.messages import stream_messages
@@ -66,6 +68,14 @@ def test_estimates_do_not_depend_on_batches(spark, tmp_path, pieces):
         assert g[2:] == pytest.approx(w[2:])
 
 
+def test_slots_cut_anywhere_stay_whole():
+    keys = [("a", 1)] * 3 + [("a", 2)] + [("b", 2)] * 5 + [("c", 0)] * 2
+    table = pa.table({"tenant_id": [k[0] for k in keys], "slot": [k[1] for k in keys]})
+    for size in range(1, 12):
+        parts = [list(zip(t["tenant_id"].to_pylist(), t["slot"].to_pylist())) for t in _whole_slots(table.to_batches(size))]
+        assert sum(parts, []) == keys and all(not set(a) & set(b) for a, b in zip(parts, parts[1:]))
+
+
 def test_incidents_open_and_close_once(spark, tmp_path):
     bad, good = "{", trip("2031-01-01T00:00:00.000", "2031-01-01T00:10:00.000", 1.0, 5.0)
     hours = {0: [good] * 3, 1: [bad, good], 2: [bad] * 3, 4: [bad], 5: [good] * 30 + [bad], 6: [good] * 2, 9: [bad]}
