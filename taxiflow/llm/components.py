@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from taxiflow.session import new_run_dir
 
+SLICES = 32  # a node's edges meet in up to this many keys
+
 
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write a result to the shared folder and read it back, so later steps never recompute it."""
@@ -21,8 +23,11 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
         both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
     else:
         both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    linked = both.join(least, "a")
+    both = both.withColumn("slice", F.pmod(F.xxhash64("b"), F.lit(SLICES)).cast("int"))
+    least = both.groupBy("a").agg(F.min("b").alias("m"), F.expr("bit_or(shiftleft(1L, slice))").alias("used"))
+    least = least.select("a", F.least("a", "m").alias("m"), "used")
+    used = F.filter(F.sequence(F.lit(0), F.lit(SLICES - 1)), lambda i: F.getbit("used", i) == 1)
+    linked = both.join(least.select("a", "m", F.explode(used).alias("slice")), ["a", "slice"])
     if large:
         return linked.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return linked.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
@@ -32,7 +37,8 @@ def components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the edges ``(a, b)``: the least node reachable from it.
 
     Stars are rewired towards their least node until nothing changes, which takes a number of
-    rounds in the logarithm of the longest path. A node with many neighbours is never gathered.
+    rounds in the logarithm of the longest path. A node with many neighbours is never gathered:
+    its edges are dealt over slices, and its least neighbour is copied to each slice in use.
     """
     def state(e: DataFrame) -> tuple:
         return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
