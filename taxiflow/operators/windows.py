@@ -26,24 +26,28 @@ def window_means(
     slide: str | None = WINDOW_SLIDE,
     measures: tuple[str, ...] = MEASURES,
     watermark: str | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Plain mean of each measure per key and window; NULLs skipped; repeats count.
 
     With ``watermark`` set, the event time is watermarked first, which a streaming
     aggregation in append mode needs to close windows. ``slide=None`` (or equal to
-    ``size``) gives tumbling windows.
+    ``size``) gives tumbling windows. ``count`` names an added column with the number of trips.
     """
     df = trips
     if watermark is not None:
         df = df.withWatermark(time_col, watermark)
     win = F.window(time_col, size, slide) if slide and slide != size else F.window(time_col, size)
     aggs = [F.avg(m).alias(f"avg_{m}") for m in measures]
+    if count:
+        aggs.append(F.count("*").alias(count))
     grouped = df.groupBy(*keys, win.alias("window")).agg(*aggs)
     return grouped.select(
         *keys,
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *[f"avg_{m}" for m in measures],
+        *([count] if count else []),
     )
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiflow.functions.trip_schema import ENVELOPE_COLUMNS, TRIP_COLUMNS
-from taxiflow.plans.common import table_path
+from taxiflow.operators import records
+from taxiflow.operators.trips import enriched_trips
+from taxiflow.plans.common import stored, table_path
 from taxiflow.session import new_run_dir, use_utc
 from taxiflow.sources.messages import stream_messages
-from taxiflow.streaming import estimates, incidents, sinks
+from taxiflow.streaming import corrections, estimates, incidents, metering, sinks
 from taxiflow.streaming import pipeline as P
 
 ARCHIVE_COLUMNS = [*ENVELOPE_COLUMNS, "corrupt", *TRIP_COLUMNS, "dropoff_date"]
@@ -72,6 +74,31 @@ def bounded_window_averages(spark: SparkSession, folder: str) -> DataFrame:
     return _windows(spark, paths)
 
 
+def publish_counted_windows(stream: DataFrame, paths: P.AppPaths) -> None:
+    """Publish the window means of all that ``stream`` offers now, with the number of trips in each."""
+    windows = P.window_stream(stream, period=EXPECTED_PERIOD, count="trips")
+    sinks.run_all([sinks.to_parquet(windows, paths.sink("counted_windows"), paths.checkpoint("counted_windows"))])
+
+
+def correct_windows(spark: SparkSession, history: DataFrame, paths: P.AppPaths) -> DataFrame:
+    """Correct the published windows that some trips of the message ``history`` came too late for.
+
+    The corrections are stored, and published as messages on each tenant's result topic.
+    """
+    published = spark.read.schema(f"tenant_id string, {WINDOW_SCHEMA}, trips bigint").parquet(paths.sink("counted_windows"))
+    found = corrections.window_corrections(published, enriched_trips(history).where(P.in_period(EXPECTED_PERIOD)))
+    found = stored(spark, found, paths.sink("corrections"))
+    records.window_result_messages(found).write.partitionBy("tenant_id").parquet(paths.sink("corrected_results"))
+    return found
+
+
+def metered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and bytes per tenant and day as the stream delivers them, each replayed envelope counted once."""
+    paths = _paths(spark, "meter")
+    sinks.run_all([metering.start_meter(message_stream(spark, folder), paths)])
+    return metering.daily_usage(spark, paths)
+
+
 def window_result_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship's closed windows as result messages on each tenant's result topic."""
     paths = _paths(spark, "results")

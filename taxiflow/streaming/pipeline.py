@@ -102,13 +102,15 @@ def window_stream(
     dedupe: bool = False,
     period: tuple[str, str] | None = None,
     delay: str = WATERMARK_DELAY,
+    count: str | None = None,
 ) -> DataFrame:
     """Watermarked sliding-window means of the enriched trips of a message stream.
 
     ``period`` keeps only trips with dropoff in ``[start, end)`` before the watermark, so
     stray dates move neither the windows nor the watermark. ``dedupe`` counts each tenant
     and trip key once, by its first message in envelope order, whichever is read first;
-    the key holds the event time, so its state expires with the watermark.
+    the key holds the event time, so its state expires with the watermark. ``count`` names
+    an added column with the number of trips.
     """
     trips = enriched_stream(messages)
     if period is not None:
@@ -116,7 +118,7 @@ def window_stream(
     trips = trips.withWatermark("tpep_dropoff_datetime", delay)
     if dedupe:
         trips = latest_per_key(trips, STORED_KEY, WINDOWED_VALUES, STORE_ORDER, earliest=True)
-    return window_means(trips, keys=keys)
+    return window_means(trips, keys=keys, count=count)
 
 
 def in_period(period: tuple[str, str]) -> F.Column:
