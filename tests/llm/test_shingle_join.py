@@ -58,3 +58,24 @@ def test_matches_all_pairs(spark, monkeypatch, limits):
         kept = S.drop_near_duplicates(df)
         assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in want})
         assert S.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_links_grow_with_the_copies_not_with_their_pairs(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = []
+    for _ in range(4):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(120)]
+        for _ in range(50):
+            copy = list(base)
+            copy[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    links, components = [], S.components
+
+    def counted(edges):
+        links.append(edges.count())
+        return components(edges)
+
+    monkeypatch.setattr(S, "components", counted)
+    found = S.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i - i % 50) for i in range(200)}
+    assert sum(links) < 6 * len(texts)
