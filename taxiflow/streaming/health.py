@@ -55,7 +55,8 @@ def live_counts() -> list[F.Column]:
 
 def _batch_writer(paths: AppPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.select(*STORED_COLUMNS, *STORE_ORDER, "valid", "delivered", "payload_bytes", "arrived_at")
+        batch.persist()  # without the payloads, which are most of a message
         try:
             batch.count()  # decodes the batch; what is left is handing it over
             done = F.timestamp_micros(F.lit(time.time_ns() // 1000))
