@@ -90,3 +90,17 @@ def test_times_and_bytes_do_not_depend_on_the_machine_zone(spark, tmp_path, monk
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_health_holds_no_payloads_while_it_counts(spark, tmp_path, monkeypatch):
+    frame, held = type(spark.range(0)), []
+    persist = frame.persist
+
+    def noted(self, *level):
+        held.append(self.columns)
+        return persist(self, *level)
+
+    monkeypatch.setattr(frame, "persist", noted)
+    folder = write_messages(spark, tmp_path, envelopes(spark, TRIPS), one_file=False)
+    assert streams.stream_health_report(spark, folder).collect()[0].output_events == 3
+    assert held and not any("value" in columns for columns in held)
