@@ -46,21 +46,23 @@ def _report_batch(paths: AppPaths, delay: str, size: str, slide: str):
         spark = batch.sparkSession
         marks = paths.sink("late_marks")
         watermark = _late_watermark(spark, marks, batch_id, delay)
-        if watermark is not None:
-            windows = batch.where(F.col(EVENT_TIME).isNotNull()).select(
-                "tenant_id", "topic", "partition", "offset", EVENT_TIME, F.window(EVENT_TIME, size, slide).alias("w")
-            )
-            dropped = windows.where(F.col("w.end") <= F.lit(watermark)).select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.lit(watermark).alias("late_watermark"),
-                "tenant_id", "topic", "partition", "offset", EVENT_TIME,
-                F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"),
-            )
-            dropped.write.mode("overwrite").parquet(f"{paths.sink('late')}/batch={batch_id}")
-        batch.agg(F.max(EVENT_TIME).alias("max_event")).where(F.col("max_event").isNotNull()).write.mode(
-            "overwrite"
-        ).parquet(f"{marks}/batch={batch_id}")
+        trips = batch.select("tenant_id", "topic", "partition", "offset", EVENT_TIME).persist()  # decoded once for both writes
+        try:
+            if watermark is not None:
+                windows = trips.where(F.col(EVENT_TIME).isNotNull()).select("*", F.window(EVENT_TIME, size, slide).alias("w"))
+                dropped = windows.where(F.col("w.end") <= F.lit(watermark)).select(
+                    F.lit(batch_id).cast("bigint").alias("batch_id"),
+                    F.lit(watermark).alias("late_watermark"),
+                    "tenant_id", "topic", "partition", "offset", EVENT_TIME,
+                    F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"),
+                )
+                dropped.write.mode("overwrite").parquet(f"{paths.sink('late')}/batch={batch_id}")
+            trips.agg(F.max(EVENT_TIME).alias("max_event")).where(F.col("max_event").isNotNull()).write.mode(
+                "overwrite"
+            ).parquet(f"{marks}/batch={batch_id}")
+        finally:
+            trips.unpersist()
 
     return run
 
