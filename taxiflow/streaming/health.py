@@ -56,6 +56,8 @@ def live_counts() -> list[F.Column]:
 def _batch_writer(paths: AppPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*STORED_COLUMNS, *STORE_ORDER, "valid", "delivered", "payload_bytes", "arrived_at")
+        # One file may hold the whole batch; dealt by envelope, no task holds or reads back more than its share.
+        batch = batch.repartition("tenant_id", "partition", "offset")
         batch.persist()  # without the payloads, which are most of a message
         try:
             batch.count()  # decodes the batch; what is left is handing it over

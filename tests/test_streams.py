@@ -104,3 +104,17 @@ def test_health_holds_no_payloads_while_it_counts(spark, tmp_path, monkeypatch):
     folder = write_messages(spark, tmp_path, envelopes(spark, TRIPS), one_file=False)
     assert streams.stream_health_report(spark, folder).collect()[0].output_events == 3
     assert held and not any("value" in columns for columns in held)
+
+
+def test_health_deals_one_large_file_over_several_tasks(spark, tmp_path, monkeypatch):
+    frame, parts = type(spark.range(0)), []
+    persist = frame.persist
+
+    def noted(self, *level):
+        parts.append(self.rdd.getNumPartitions())
+        return persist(self, *level)
+
+    monkeypatch.setattr(frame, "persist", noted)
+    folder = write_messages(spark, tmp_path, envelopes(spark, TRIPS), one_file=True)
+    assert streams.stream_health_report(spark, folder).collect()[0].output_events == 3
+    assert parts and min(parts) > 1
