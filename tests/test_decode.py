@@ -94,3 +94,9 @@ def test_payload_must_be_one_object_and_nothing_else(spark, text):
 def test_value_of_another_kind_is_null_and_corrupt(spark, field, old, new):
     (row,) = decode(spark, [FLAT.replace(old, new)])
     assert row.corrupt and row[field] is None and row.vendorid == 1
+
+
+def test_no_step_of_the_decode_is_too_long_to_be_compiled(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    decode_messages(envelopes(spark, [GOOD]))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
