@@ -7,10 +7,11 @@ trips in it than the stream did. Nothing here repeats the stream's own rule for
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from taxiflow.operators.windows import EVENT_TIME, MEASURES, WATERMARK_DELAY, window_means
+from taxiflow.session import new_run_dir
 
 MEANS = [f"avg_{m}" for m in MEASURES]
 
@@ -21,8 +22,13 @@ def window_corrections(published: DataFrame, trips: DataFrame, delay: str = WATE
     ``published`` holds the stream's windows with their number of ``trips``. A window whose trips all
     came late was never published; its published means are NULL.
     """
-    closed = trips.agg(F.unix_micros(F.max(EVENT_TIME) - F.expr(f"INTERVAL {delay}"))).first()[0]
-    whole = window_means(trips, count="all_trips").where(F.unix_micros("window_end") <= F.lit(closed).cast("bigint"))
+    last = Observation()
+    trips = trips.observe(last, F.unix_micros(F.max(EVENT_TIME) - F.expr(f"INTERVAL {delay}")).alias("closed"))
+    whole = window_means(trips, count="all_trips")
+    path = new_run_dir(trips.sparkSession, "all-windows")
+    whole.write.parquet(path)  # the one pass over the history, which also finds its last trip
+    whole = trips.sparkSession.read.schema(whole.schema).parquet(path)
+    whole = whole.where(F.unix_micros("window_end") <= F.lit(last.get.get("closed")).cast("bigint"))
     before = published.select(
         "tenant_id", "window_start", "trips", *[F.col(f"avg_{m}").alias(f"published_{m}") for m in MEASURES]
     )

@@ -51,3 +51,19 @@ def test_replayed_envelopes_are_metered_once(spark, tmp_path):
         sinks.run_all([metering.start_meter(stream_messages(spark, folder), paths)])
     got = {(r.tenant_id, str(r.day), r.messages, r.message_bytes) for r in metering.daily_usage(spark, paths).collect()}
     assert got == {("tenantA", "2031-01-01", 3, 4), ("tenantB", "2031-01-01", 1, 3)}
+
+
+def test_the_history_is_read_once(spark, tmp_path):
+    paths, folder = AppPaths(str(tmp_path / "app")), str(tmp_path / "in")
+    envelopes(spark, [ride("00:06"), ride("02:00")]).coalesce(1).write.parquet(folder)
+    streams.publish_counted_windows(stream_messages(spark, folder), paths)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(offset):
+        read.add(1)
+        return True
+
+    history = spark.read.parquet(folder).where(counted("offset"))
+    assert streams.correct_windows(spark, history, paths).count() == 0
+    assert read.value == 2
