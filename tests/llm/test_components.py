@@ -26,3 +26,9 @@ def test_hubs_chains_and_repeated_edges(spark):
 
 def test_no_edges(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_edges_are_counted_while_they_are_written(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "first", None)  # no second pass over the edges asks for their state
+    rows = components(spark.createDataFrame([(1, 2), (2, 3), (3, 4), (7, 8)], "a long, b long")).collect()
+    assert {r.node: r.root for r in rows} == {1: 1, 2: 1, 3: 1, 4: 1, 7: 7, 8: 7}
