@@ -115,6 +115,11 @@ def test_health_deals_one_large_file_over_several_tasks(spark, tmp_path, monkeyp
         return persist(self, *level)
 
     monkeypatch.setattr(frame, "persist", noted)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # the few rows here would be put together again
     folder = write_messages(spark, tmp_path, envelopes(spark, TRIPS), one_file=True)
-    assert streams.stream_health_report(spark, folder).collect()[0].output_events == 3
+    try:
+        assert streams.stream_health_report(spark, folder).collect()[0].output_events == 3
+    finally:
+        spark.conf.set(coalesce, "true")
     assert parts and min(parts) > 1
