@@ -2,7 +2,7 @@
 
 import random
 
-from taxiflow.llm.components import components
+from taxiflow.llm.components import components, store
 
 
 def expected(edges):
@@ -32,3 +32,8 @@ def test_edges_are_counted_while_they_are_written(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "first", None)  # no second pass over the edges asks for their state
     rows = components(spark.createDataFrame([(1, 2), (2, 3), (3, 4), (7, 8)], "a long, b long")).collect()
     assert {r.node: r.root for r in rows} == {1: 1, 2: 1, 3: 1, 4: 1, 7: 7, 8: 7}
+
+
+def test_few_rows_go_to_few_files(spark):
+    stored = store(spark.range(1000).repartition(40), "numbers", 1000)
+    assert stored.count() == 1000 and len(stored.inputFiles()) <= 8

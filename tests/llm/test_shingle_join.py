@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from taxiflow.llm import shingle_join as S
@@ -79,3 +81,19 @@ def test_links_grow_with_the_copies_not_with_their_pairs(spark, monkeypatch):
     found = S.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.component_id) for r in found} == {(i, i - i % 50) for i in range(200)}
     assert sum(links) < 6 * len(texts)
+
+
+def test_a_common_shingle_ties_its_sets_by_short_paths():
+    entries = np.zeros(300, S.ENTRY)
+    entries["key"] = entries["near"] = np.random.default_rng(3).permutation(300)
+    entries["size"] = np.where(np.arange(300) < 200, 100 + np.arange(300) // 4, 400)  # the last 100 are too large to link with the rest
+    met = S._gather(S._meetings(1)(pa.table({"entries": [entries.tobytes()]})), S.PAIR)
+    ties = {int(k): set() for k in entries["key"]}
+    for a, b in zip(met["a"].tolist(), met["b"].tolist(), strict=True):
+        ties[a].add(b)
+        ties[b].add(a)
+    for part in (entries["key"][:200], entries["key"][200:]):
+        reached = {int(part[0])}
+        for _ in range(4):
+            reached |= {b for a in reached for b in ties[a]}
+        assert reached == set(part.tolist())
